@@ -69,3 +69,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     base = base[len("file:"):] if base.startswith("file:") else base
     return os.path.join(base, "tracelink", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Cuts lineage (a lost executor recomputes from the copy, not from the
+    sources) and is an optimizer boundary: later filters are not pushed into,
+    and later projections not merged with, the expressions that produced it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

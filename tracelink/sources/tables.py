@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracelink.schemas import FEEDBACK_SCHEMA, INDEX_SCHEMA
 
@@ -18,6 +19,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types (missing ones as NULL)."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else _parse_ddl(df, schema)
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -28,6 +31,10 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+def _parse_ddl(df: DataFrame, ddl: str):
+    return df.sparkSession.createDataFrame([], ddl).schema
+
+
 @dataclass(frozen=True)
 class TableSet:
     """The four tables of one deployment, read from ``root/<name>.parquet``."""
@@ -52,3 +59,16 @@ class TableSet:
 
     def feedback(self) -> DataFrame:
         return conform(self.table("feedback"), FEEDBACK_SCHEMA)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    CPU-heavy row work (JSON parsing, fingerprints) on a table stored in a
+    few large row groups would otherwise run on a few cores. At scale a scan
+    already yields many partitions and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
