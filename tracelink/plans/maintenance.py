@@ -273,3 +273,84 @@ SELECT * FROM feedback WHERE ingested_at < TIMESTAMPTZ '2026-03-31 00:00:00+00'
 RETENTION_PURGE_SQL = """
 SELECT * FROM feedback WHERE NOT coalesce(ingested_at < TIMESTAMPTZ '2026-03-31 00:00:00+00' - INTERVAL 30 DAY, false)
 """
+
+
+def _apply_sql(table: str, updates: str) -> str:
+    """DuckDB text: ``table`` with the link columns of ``updates`` applied by feedback_id."""
+    return f"""
+SELECT f.* REPLACE (
+  CASE WHEN u.feedback_id IS NULL THEN f.link_mode ELSE u.link_mode END AS link_mode,
+  CASE WHEN u.feedback_id IS NULL THEN f.link_target_trace_id ELSE u.link_target_trace_id END AS link_target_trace_id,
+  CASE WHEN u.feedback_id IS NULL THEN f.link_match_count ELSE u.link_match_count END AS link_match_count,
+  CASE WHEN u.feedback_id IS NULL THEN f.link_reason ELSE u.link_reason END AS link_reason)
+FROM {table} f LEFT JOIN {updates} u ON f.feedback_id = u.feedback_id"""
+
+
+def _reconcile_sql(state: str, index: str, hours: int, cap: int, prefix: str) -> str:
+    """CTE bodies for both reconcile passes over ``state``; defines {prefix}_u1, {prefix}_s1, {prefix}_u2."""
+    from tracelink.operators.relink import backlog_sql
+
+    return f"""
+{prefix}_b1 AS ({backlog_sql("trace_id", hours, cap, state)}),
+{prefix}_u1 AS (
+  SELECT feedback_id, 'trace_id_match' AS link_mode, min(trace_id) AS link_target_trace_id,
+         CAST(1 AS INTEGER) AS link_match_count, 'trace_id_verified_reconciled' AS link_reason
+  FROM {prefix}_b1 WHERE trace_id IN (SELECT trace_id FROM {index}) GROUP BY feedback_id),
+{prefix}_s1 AS ({_apply_sql(state, prefix + "_u1")}),
+{prefix}_b2 AS ({backlog_sql("tracking_id", hours, cap, prefix + "_s1")}),
+{prefix}_c AS (
+  SELECT tracking_id, count(*) AS n,
+         arg_max(trace_id, struct_pack(t := coalesce(epoch_us(request_time), -9223372036854775807), id := trace_id)) AS target
+  FROM {index} WHERE tracking_id IS NOT NULL GROUP BY tracking_id),
+{prefix}_u2 AS (
+  SELECT f.feedback_id,
+         CASE WHEN c.n = 1 THEN 'tracking_id_exact_match' ELSE 'tracking_id_recent_match' END AS link_mode,
+         c.target AS link_target_trace_id, CAST(c.n AS INTEGER) AS link_match_count,
+         'tracking_id_match_reconciled' AS link_reason
+  FROM (SELECT feedback_id, min(tracking_id) AS tracking_id FROM {prefix}_b2 GROUP BY feedback_id) f
+  JOIN {prefix}_c c ON f.tracking_id = c.tracking_id)"""
+
+
+RECONCILE_SWEEP_SQL = (
+    "WITH "
+    + _reconcile_sql("feedback", "trace_index", 720, 1_000_000, "r")
+    + ",\nr_s2 AS ("
+    + _apply_sql("r_s1", "r_u2")
+    + ")\nSELECT * FROM r_s2"
+)
+
+
+def _microbatch_sql() -> str:
+    from tracelink.operators.relink import _NEW_INDEX_SQL
+
+    return (
+        "WITH "
+        + _NEW_INDEX_SQL
+        + """,
+m_u1 AS (
+  SELECT feedback_id, 'trace_id_match' AS link_mode, min(trace_id) AS link_target_trace_id,
+         CAST(1 AS INTEGER) AS link_match_count, 'trace_id_verified' AS link_reason
+  FROM feedback WHERE link_mode = 'no_match' AND trace_id IN (SELECT trace_id FROM nb)
+  GROUP BY feedback_id),
+m_s1 AS ("""
+        + _apply_sql("feedback", "m_u1")
+        + """),
+m_u2 AS (
+  SELECT f.feedback_id,
+         CASE WHEN c.n = 1 THEN 'tracking_id_exact_match' ELSE 'tracking_id_recent_match' END AS link_mode,
+         c.target AS link_target_trace_id, CAST(c.n AS INTEGER) AS link_match_count, 'tracking_id_match' AS link_reason
+  FROM (SELECT feedback_id, min(tracking_id) AS tracking_id FROM m_s1
+        WHERE link_mode = 'no_match' AND tracking_id IN (SELECT tracking_id FROM nb WHERE tracking_id IS NOT NULL)
+        GROUP BY feedback_id) f
+  JOIN cand c ON f.tracking_id = c.tracking_id),
+m_s2 AS ("""
+        + _apply_sql("m_s1", "m_u2")
+        + "),"
+        + _reconcile_sql("m_s2", "new_index", 168, 100_000, "r")
+        + ",\nr_s2 AS ("
+        + _apply_sql("r_s1", "r_u2")
+        + ")\nSELECT * FROM r_s2"
+    )
+
+
+LINK_MICROBATCH_SQL = _microbatch_sql()

@@ -120,7 +120,7 @@ class FeedbackStore(_Versioned):
         return self._write(df.select(*FEEDBACK_COLUMNS), "rows", tag)
 
     def write_links(self, updates: DataFrame, tag: str, order: int) -> str:
-        return self._write(updates.select("feedback_id", *LINK_COLUMNS).withColumn("_order", F.lit(order)), "links", tag)
+        return self._write(updates.select("feedback_id", *LINK_COLUMNS).withColumn("_order", F.lit(order).cast("long")), "links", tag)
 
     def replace_all(self, df: DataFrame) -> int:
         """Commit ``df`` as the whole table in a new snapshot (used by purge)."""
@@ -157,7 +157,7 @@ class IndexStore(_Versioned):
 
     def write_delta(self, batch: DataFrame, tag: str, order: int) -> str:
         arrived = F.col("arrived_at") if "arrived_at" in batch.columns else F.lit(None).cast("timestamp")
-        out = batch.select("trace_id", "tracking_id", "request_time", arrived.alias("arrived_at"), F.lit(order).alias("_order"))
+        out = batch.select("trace_id", "tracking_id", "request_time", arrived.alias("arrived_at"), F.lit(order).cast("long").alias("_order"))
         return self._write(out, "delta", tag)
 
     def compact(self) -> int:
