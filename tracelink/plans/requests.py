@@ -116,7 +116,8 @@ def request_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.valid_fingerprinted(parsed_requests(spark, data_dir))
+    """Valid payloads with their fingerprint, materialized: the hash is computed once."""
+    return materialize(intake.valid_fingerprinted(parsed_requests(spark, data_dir)))
 
 
 def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,18 +32,13 @@ def chain_gates(rows: DataFrame, limits: RateLimits) -> DataFrame:
         "retry_after", F.lit(0)
     )
     for scope, key, limit in gates:
-        reaching = state.where(F.col("allowed") & F.col(key).isNotNull()).select("request_seq", "received_at", key)
-        decided = rate_limit(reaching, key, "received_at", "request_seq", limit, limits.window_seconds).select(
-            "request_seq", F.col("allowed").alias("_g_ok"), F.col("retry_after").alias("_g_retry")
-        )
-        state = state.join(decided, "request_seq", "left")
-        rejected = F.col("_g_ok") == F.lit(False)
-        state = state.select(
-            *[c for c in state.columns if c not in ("allowed", "limit_scope", "retry_after", "_g_ok", "_g_retry")],
-            F.when(rejected, F.lit(False)).otherwise(F.col("allowed")).alias("allowed"),
-            F.when(rejected, F.lit(scope)).otherwise(F.col("limit_scope")).alias("limit_scope"),
-            F.when(rejected, F.col("_g_retry")).otherwise(F.col("retry_after")).alias("retry_after"),
+        active = state.where(F.col("allowed")).drop("allowed", "retry_after")
+        done = state.where(~F.col("allowed"))
+        decided = rate_limit(active, key, "received_at", "request_seq", limit, limits.window_seconds)
+        decided = decided.withColumn(
+            "limit_scope", F.when(~F.col("allowed"), F.lit(scope)).otherwise(F.col("limit_scope"))
         )
+        state = decided.unionByName(done)
     return state
 
 
