@@ -269,9 +269,10 @@ def distinct_raters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -
     ``lg_k`` 14 its relative standard error is under 1%. Per-day sketches can
     be stored and unioned for any date range.
     """
-    fb = TableSet(spark, data_dir).feedback().where(non_empty(F.col("user_id")))
+    fb = TableSet(spark, data_dir).feedback()
+    rater = F.when(non_empty(F.col("user_id")), F.col("user_id"))
     sketches = fb.groupBy("pims", utc_date(F.col("ingested_at")).alias("day")).agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("sketch")
+        F.hll_sketch_agg(rater, lg_k).alias("sketch")
     )
     return sketches.select("pims", "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("raters"))
 

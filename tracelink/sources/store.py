@@ -26,7 +26,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.schemas import FEEDBACK_COLUMNS, FEEDBACK_SCHEMA, INDEX_SCHEMA, LINK_COLUMNS
@@ -108,13 +108,15 @@ class FeedbackStore(_Versioned):
         """The current feedback table (29 columns)."""
         from tracelink.operators.relink import apply_link_updates
 
-        links = self.links(exclude_tag)
-        latest = links.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy("feedback_id").orderBy(F.col("_order").desc()))
-        ).where(F.col("_rank") == 1)
         if not self._tags("links", exclude_tag):
             return self.rows(exclude_tag)
-        return apply_link_updates(self.rows(exclude_tag), latest.drop("_rank", "_order"))
+        links = self.links(exclude_tag)
+        # Links are final, so an ID normally has one update; after a purge and
+        # re-ingest the newest wins. Arg-max by write order, aggregated partially.
+        latest = links.groupBy("feedback_id").agg(F.max(F.struct("_order", *LINK_COLUMNS)).alias("u")).select(
+            "feedback_id", *[F.col(f"u.{c}").alias(c) for c in LINK_COLUMNS]
+        )
+        return apply_link_updates(self.rows(exclude_tag), latest)
 
     def append_rows(self, df: DataFrame, tag: str) -> str:
         return self._write(df.select(*FEEDBACK_COLUMNS), "rows", tag)
