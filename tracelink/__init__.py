@@ -9,7 +9,7 @@ The package is organised by layer:
   jobs write (feedback table, trace index).
 * ``plans``      - jobs: compositions of operators that read a table folder,
   optionally write results, and return a DataFrame.
-* ``streaming``  - Structured Streaming drivers for the link, index, throttle
+* ``streaming``  - Structured Streaming jobs for the link, index, throttle
   and ingest jobs.
 """
 
