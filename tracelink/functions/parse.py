@@ -18,6 +18,8 @@ A failed body gives ``parse_ok = false`` and NULL in every field.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,26 +164,25 @@ def _timestamp_field(name: str) -> tuple[Column, Column, Column]:
     return ok, F.timestamp_micros(micros), F.when(is_str, text)
 
 
-def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
-    """Parse each request body; output ``keep`` columns, ``parse_ok`` and the typed payload."""
-    obj = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$", "map<string,variant>")
-    stage1 = requests.select(*keep, obj.alias("_obj"))
+@lru_cache(maxsize=1)
+def _field_columns() -> tuple:
+    """The column expressions of every parse stage, built once per process.
+
+    They refer to columns by name only, so one set serves every input; this
+    saves thousands of JVM round trips per job.
+    """
     fields = []
     for name in PAYLOAD_FIELDS:
         v = F.try_element_at(F.col("_obj"), F.lit(name))
         fields += [v.alias(f"_v_{name}"), F.schema_of_variant(v).alias(f"_t_{name}")]
     unknown = F.size(F.array_except(F.map_keys(F.col("_obj")), F.array(*[F.lit(n) for n in PAYLOAD_FIELDS]))) > 0
-    stage2 = stage1.select(*keep, F.col("_obj").isNotNull().alias("_is_obj"), unknown.alias("_unknown"), *fields)
     staged = []
     for name in PAYLOAD_FIELDS:
         staged += _stage_values(name)
         if name not in STRING_FIELDS:
             staged.append(_vtype(name).rlike(_NUMERIC_TYPES).alias(f"_n_{name}"))
     iso_text = F.when(_vtype("timestamp") == "STRING", F.try_variant_get(F.col("_v_timestamp"), "$", "string"))
-    stage2 = stage2.select(
-        "*", *staged, iso_parts(iso_text).alias("_iso_timestamp")
-    )
-
+    staged.append(iso_parts(iso_text).alias("_iso_timestamp"))
     oks, vals = [], []
     ts_text = None
     for name in PAYLOAD_FIELDS:
@@ -198,24 +199,35 @@ def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str,
             ok = ok & ~_is_null(name)
         oks.append(F.coalesce(ok, F.lit(False)).alias(f"_ok_{name}"))
         vals.append(val.alias(f"_val_{name}"))
-    # Each stage names its results so that later stages reference columns
-    # instead of re-evaluating the expressions that produced them.
-    stage3 = stage2.select(*keep, "_is_obj", "_unknown", *oks, *vals, ts_text.alias("_val_timestamp_text"))
     # One array test instead of a 19-way AND: filters on parse_ok get pushed
     # into this projection, and a deep AND/OR tree there makes the optimizer's
     # boolean simplification explode.
     field_checks = F.array(*[F.col(f"_ok_{name}") for name in PAYLOAD_FIELDS])
     parse_ok = F.col("_is_obj") & ~F.col("_unknown") & ~F.array_contains(field_checks, False)
-    stage4 = stage3.select(
-        *keep,
+    outputs = [F.when(F.col("parse_ok"), F.col(f"_val_{name}")).alias(name) for name in PAYLOAD_FIELDS + ["timestamp_text"]]
+    return (
+        F.col("_obj").isNotNull().alias("_is_obj"),
+        unknown.alias("_unknown"),
+        tuple(fields),
+        tuple(staged),
+        tuple(oks),
+        tuple(vals),
+        ts_text.alias("_val_timestamp_text"),
         F.coalesce(parse_ok, F.lit(False)).alias("parse_ok"),
-        *[f"_val_{name}" for name in PAYLOAD_FIELDS],
-        "_val_timestamp_text",
+        tuple(outputs),
     )
+
+
+def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
+    """Parse each request body; output ``keep`` columns, ``parse_ok`` and the typed payload."""
+    is_obj, unknown, fields, staged, oks, vals, ts_text, parse_ok, outputs = _field_columns()
+    obj = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$", "map<string,variant>")
+    stage1 = requests.select(*keep, obj.alias("_obj"))
+    # Each stage names its results so that later stages reference columns
+    # instead of re-evaluating the expressions that produced them.
+    stage2 = stage1.select(*keep, is_obj, unknown, *fields)
+    stage2 = stage2.select("*", *staged)
+    stage3 = stage2.select(*keep, "_is_obj", "_unknown", *oks, *vals, ts_text)
+    stage4 = stage3.select(*keep, parse_ok, *[f"_val_{name}" for name in PAYLOAD_FIELDS], "_val_timestamp_text")
     ordered = list(keep) + ["parse_ok"] + PAYLOAD_FIELDS[:13] + ["timestamp_text"] + PAYLOAD_FIELDS[13:]
-    stage5 = stage4.select(
-        *keep,
-        "parse_ok",
-        *[F.when(F.col("parse_ok"), F.col(f"_val_{name}")).alias(name) for name in PAYLOAD_FIELDS + ["timestamp_text"]],
-    )
-    return stage5.select(*ordered)
+    return stage4.select(*keep, "parse_ok", *outputs).select(*ordered)

@@ -7,6 +7,8 @@ scores, comments. Any message rejects the record.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,8 +95,9 @@ def comment_errors() -> Column:
     )
 
 
+@lru_cache(maxsize=1)
 def all_errors() -> Column:
-    """Every message of every rule, in rule order."""
+    """Every message of every rule, in rule order (built once per process)."""
     return F.concat(
         version_errors(), required_errors(), utc_errors(), length_errors(), score_errors(), comment_errors()
     )
