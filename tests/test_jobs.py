@@ -79,7 +79,8 @@ def test_linked_rows_never_change(spark, sf_mid, tmp_dir):
     linked_before = rows_of(before.where(F.col("link_mode") != "no_match"))
     assert set(linked_before) <= set(rows_of(after))
     assert after.count() == before.count()
-    passes = int(open(os.path.join(tmp_dir, "fb", "_passes")).read())
+    marker = [n for n in os.listdir(os.path.join(tmp_dir, "fb")) if n.startswith("_passes_")]
+    passes = int(open(os.path.join(tmp_dir, "fb", marker[0])).read())
     assert passes > 1
 
 

@@ -97,7 +97,10 @@ def link_batch(
     t0 = time.perf_counter()
     batch = _materialize(T.dedupe_batch(T.normalize_traces(traces, keep_arrival=by_arrival), by_arrival=by_arrival))
     input_rows = batch.count()
-    new_index = _materialize(T.upsert_index(index, batch))
+    # The new index stays lazy (old rows minus the batch's traces, plus the
+    # batch): each step narrows it to the keys it needs, so a batch never
+    # rewrites the whole index.
+    new_index = T.upsert_index(index, batch)
     t1 = time.perf_counter()
     timings["merge_index"] = int((t1 - t0) * 1000)
 
@@ -205,7 +208,7 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime =
         if changed == 0:
             break
         store.write_links(updates, tag, tag_order(0, passes - 1))
-    fs.write_text(spark, os.path.join(store.root, "_passes"), str(passes))
+    fs.write_text(spark, os.path.join(store.root, f"_passes_{time.time_ns():020d}"), str(passes))
     return store.read()
 
 

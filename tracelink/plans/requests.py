@@ -115,9 +115,10 @@ def request_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid payloads with their fingerprint, materialized: the hash is computed once."""
-    return materialize(intake.valid_fingerprinted(parsed_requests(spark, data_dir)))
+def _valid(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Valid payloads with their fingerprint; materialized when the caller reads them more than once."""
+    valid = intake.valid_fingerprinted(parsed_requests(spark, data_dir))
+    return materialize(valid) if reused else valid
 
 
 def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def payload_hash_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback ID per valid submission and whether it repeats a stored or earlier one."""
     stored = TableSet(spark, data_dir).feedback()
-    return intake.duplicate_receipts(_valid(spark, data_dir), stored)
+    return intake.duplicate_receipts(_valid(spark, data_dir, reused=True), stored)
 
 
 def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -148,7 +149,7 @@ def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None =
     tables = TableSet(spark, data_dir)
     store = FeedbackStore(spark, store_root or scratch_path(spark, "feedback"), seed=tables.path("feedback"))
     store.create_if_absent()
-    fresh = materialize(intake.new_records(_valid(spark, data_dir), store.rows()))
+    fresh = materialize(intake.new_records(_valid(spark, data_dir, reused=True), store.rows()))
     linked = link_cascade(fresh, tables.trace_index())
     records = intake.feedback_records(linked)
     path = store.append_rows(records, batch_tag(0, 0))

@@ -33,9 +33,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file."""
+    """Create a small text file; an existing file is an error, never replaced."""
     fs = _fs(spark, path)
-    out = fs.create(_path(spark, path), True)
+    out = fs.create(_path(spark, path), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -58,3 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write (its _SUCCESS marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly under ``path`` (empty when it does not exist)."""
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())

@@ -11,9 +11,12 @@ current state is resolved on read:
   batch; the current index is the base rows of traces never upserted plus the
   winning delta row of every other trace.
 
-A write goes to its own ``<tag>`` folder in overwrite mode, so replaying a
-batch after a failure rewrites the same folder instead of adding a copy.
-Reads can exclude the tag being (re)written. Tags sort by (run, batch).
+A write goes to a new attempt folder ``<tag>/attempt=<id>`` and is then
+committed by a marker file ``<tag>/_commit_<time>_<id>``; readers take the
+newest committed attempt of each tag. Replaying a batch after a failure
+commits a new attempt of the same tag instead of adding a copy, and nothing
+is overwritten or deleted. Reads can exclude the tag being (re)written.
+Tags sort by (run, batch).
 
 A purge or compaction writes the whole current state into the next
 ``snapshot=<n>`` folder and only then marks it committed; readers use the
@@ -24,6 +27,8 @@ store. Nothing is ever deleted by the store.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +41,25 @@ from tracelink.sources.tables import conform
 _COMMIT = "_COMMITTED"
 
 
+def write_committed(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new attempt under ``folder`` and commit it; returns the attempt path."""
+    spark = df.sparkSession
+    attempt = uuid.uuid4().hex[:16]
+    path = os.path.join(folder, f"attempt={attempt}")
+    df.write.mode("errorifexists").parquet(path)
+    fs.write_text(spark, os.path.join(folder, f"_commit_{time.time_ns():020d}_{attempt}"), attempt)
+    return path
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed attempt under ``folder``, or None."""
+    marks = [n for n in fs.list_files(spark, folder) if n.startswith("_commit_")]
+    if not marks:
+        return None
+    attempt = marks[-1].rsplit("_", 1)[1]
+    return os.path.join(folder, f"attempt={attempt}")
+
+
 def batch_tag(run: int, batch_id: int) -> str:
     """Sortable folder name of one write: run and batch number."""
     return f"r{run:05d}-b{batch_id:012d}"
@@ -64,11 +88,14 @@ class _Versioned:
 
     def _tags(self, kind: str, exclude: str | None) -> list[str]:
         folder = os.path.join(self._snap_dir(), kind)
-        return [
-            os.path.join(folder, t)
-            for t in fs.list_dirs(self.spark, folder)
-            if t != exclude and fs.has_parquet(self.spark, os.path.join(folder, t))
-        ]
+        paths = []
+        for t in fs.list_dirs(self.spark, folder):
+            if t == exclude:
+                continue
+            attempt = committed_attempt(self.spark, os.path.join(folder, t))
+            if attempt is not None:
+                paths.append(attempt)
+        return paths
 
     def _read_many(self, paths: list[str], schema) -> DataFrame:
         if not paths:
@@ -76,14 +103,11 @@ class _Versioned:
         return conform(self.spark.read.parquet(*paths), schema)
 
     def _write(self, df: DataFrame, kind: str, tag: str) -> str:
-        path = os.path.join(self._snap_dir(), kind, tag)
-        df.write.mode("overwrite").parquet(path)
-        return path
+        return write_committed(df, os.path.join(self._snap_dir(), kind, tag))
 
     def _commit_new_snapshot(self, df: DataFrame, kind: str) -> int:
         nxt = self.snapshot() + 1
-        path = os.path.join(self._snap_dir(nxt), kind, "base")
-        df.write.mode("overwrite").parquet(path)
+        write_committed(df, os.path.join(self._snap_dir(nxt), kind, "base"))
         fs.write_text(self.spark, os.path.join(self._snap_dir(nxt), _COMMIT), str(nxt))
         return nxt
 

@@ -19,7 +19,7 @@ from tracelink.plans.ingest import DEPLOYMENT_POLICY, OUTCOME_COLUMNS, ingest
 from tracelink.schemas import OUTCOME_SCHEMA
 from tracelink.session import materialize, scratch_path
 from tracelink.sources import fs
-from tracelink.sources.store import FeedbackStore, batch_tag
+from tracelink.sources.store import FeedbackStore, batch_tag, committed_attempt, write_committed
 from tracelink.sources.tables import TableSet
 from tracelink.streaming.link_stream import next_run
 from tracelink.streaming.sources import request_stream
@@ -51,8 +51,8 @@ class IngestState:
 
     def _log(self, kind: str, schema, exclude: str | None = None) -> DataFrame:
         folder = os.path.join(self.root, kind)
-        paths = [os.path.join(folder, t) for t in fs.list_dirs(self.spark, folder) if t != exclude]
-        paths = [p for p in paths if fs.has_parquet(self.spark, p)]
+        paths = [committed_attempt(self.spark, os.path.join(folder, t)) for t in fs.list_dirs(self.spark, folder) if t != exclude]
+        paths = [p for p in paths if p is not None]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -70,8 +70,8 @@ class IngestState:
         )
         result = ingest(batch, self.feedback.rows(exclude_tag=tag), index, policy, limits, prior_admissions=prior)
         outcomes = materialize(result.outcomes.select(*OUTCOME_COLUMNS))
-        outcomes.write.mode("overwrite").parquet(os.path.join(self.root, "outcomes", tag))
-        admissions(outcomes).write.mode("overwrite").parquet(os.path.join(self.root, "admissions", tag))
+        write_committed(outcomes, os.path.join(self.root, "outcomes", tag))
+        write_committed(admissions(outcomes), os.path.join(self.root, "admissions", tag))
         self.feedback.append_rows(result.new_feedback, tag)
 
 
