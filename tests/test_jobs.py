@@ -135,3 +135,28 @@ def test_insert_law_running_again_adds_nothing(spark, sf_mid, tmp_dir):
     receipts = intake.duplicate_receipts(valid, TableSet(spark, sf_mid).feedback())
     per_hash = receipts.groupBy("feedback_id").agg(F.count_if(~F.col("was_duplicate")).alias("firsts"))
     assert per_hash.where("firsts > 1").count() == 0
+
+
+def test_ingest_stream_equals_batch_ingest(spark, sf_mid, tmp_dir):
+    from tracelink.config import RateLimits
+    from tracelink.sources.tables import TableSet
+    from tracelink.streaming.ingest_stream import IngestState, start_ingest_stream
+    from tracelink.streaming.sources import request_stream
+
+    tables = TableSet(spark, sf_mid)
+    limits = RateLimits(per_ip=4, per_token=3, per_user=2)
+    batch = ingest.ingest(tables.requests(), tables.feedback(), tables.trace_index(), ingest.DEPLOYMENT_POLICY, limits)
+    want = rows_of(batch.outcomes.drop("warnings"))
+
+    src = os.path.join(tmp_dir, "src")
+    req = tables.requests()
+    tagged = req.withColumn("_p", F.ntile(3).over(Window.orderBy("received_at", "request_seq")))
+    for i in (1, 2, 3):
+        tagged.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    state = IngestState(spark, os.path.join(tmp_dir, "state"), feedback_seed=tables.path("feedback"))
+    q = start_ingest_stream(spark, request_stream(spark, src + "/*", max_files_per_trigger=1), state,
+                            os.path.join(tmp_dir, "ck"), tables.trace_index(), limits=limits, available_now=True)
+    q.awaitTermination()
+    got = rows_of(state.outcomes().drop("warnings"))
+    assert sum(1 for r in want if r[3] == "rate_limited") > 0
+    assert got == want
