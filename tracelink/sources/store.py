@@ -114,6 +114,11 @@ class _Versioned:
     def create_if_absent(self) -> None:
         fs.mkdirs(self.spark, self._snap_dir())
 
+    def pending_writes(self) -> int:
+        """Committed tag folders in the current snapshot (what a compaction would fold in)."""
+        snap = self._snap_dir()
+        return sum(len(fs.list_dirs(self.spark, os.path.join(snap, kind))) for kind in ("rows", "links", "delta"))
+
 
 class FeedbackStore(_Versioned):
     """The feedback table: appended rows plus final link updates."""
@@ -152,6 +157,10 @@ class FeedbackStore(_Versioned):
         """Commit ``df`` as the whole table in a new snapshot (used by purge)."""
         return self._commit_new_snapshot(df.select(*FEEDBACK_COLUMNS), "rows")
 
+    def compact(self) -> int:
+        """Fold appended rows and link updates into a new snapshot of the current table."""
+        return self.replace_all(self.read())
+
 
 class IndexStore(_Versioned):
     """The trace index: base rows plus per-batch upserts."""
@@ -186,5 +195,6 @@ class IndexStore(_Versioned):
         out = batch.select("trace_id", "tracking_id", "request_time", arrived.alias("arrived_at"), F.lit(order).cast("long").alias("_order"))
         return self._write(out, "delta", tag)
 
-    def compact(self) -> int:
-        return self._commit_new_snapshot(self.read(), "rows")
+    def compact(self, by_arrival: bool = False) -> int:
+        """Fold the deltas into a new snapshot of the current index."""
+        return self._commit_new_snapshot(self.read(by_arrival=by_arrival), "rows")
