@@ -95,8 +95,9 @@ def link_batch(
     spark = feedback.sparkSession
     timings: dict[str, int] = {}
     t0 = time.perf_counter()
-    batch = _materialize(T.dedupe_batch(T.normalize_traces(traces, keep_arrival=by_arrival), by_arrival=by_arrival))
-    input_rows = batch.count()
+    normalized = _materialize(T.normalize_traces(traces, keep_arrival=by_arrival))
+    batch = _materialize(T.dedupe_batch(normalized, by_arrival=by_arrival))
+    input_rows = normalized.count()
     # The new index stays lazy (old rows minus the batch's traces, plus the
     # batch): each step narrows it to the keys it needs, so a batch never
     # rewrites the whole index.
@@ -109,7 +110,8 @@ def link_batch(
     t2 = time.perf_counter()
     timings["relink_by_trace"] = int((t2 - t1) * 1000)
     pending = R.without_updated(pending, by_trace)
-    by_tracking = _materialize(R.relink_by_tracking(pending, batch, new_index))
+    # Keys come from every batch row, not only the row that won its trace_id.
+    by_tracking = _materialize(R.relink_by_tracking(pending, normalized, new_index))
     t3 = time.perf_counter()
     timings["relink_by_tracking"] = int((t3 - t2) * 1000)
     done = by_trace.unionByName(by_tracking)

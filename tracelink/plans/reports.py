@@ -203,26 +203,39 @@ GROUP BY pims
 def late_trace_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlinked feedback whose named trace is in the log: when the trace first arrived."""
     tables = TableSet(spark, data_dir)
-    fb = tables.feedback().where((F.col("link_mode") == "no_match") & non_empty(F.col("trace_id")))
-    per_id = fb.groupBy("feedback_id").agg(
-        F.min(F.struct("ingested_at", "pims", "trace_id")).alias("r")
-    ).select("feedback_id", "r.*")
+    fb = tables.feedback()
     first = tables.traces().where(F.col("trace_id").isNotNull()).groupBy("trace_id").agg(
         F.min("arrived_at").alias("first_arrival")
     )
-    joined = per_id.join(first, "trace_id", "inner")
+    # Qualifying IDs: an unlinked row naming a trace the log carries.
+    hits = (
+        fb.where((F.col("link_mode") == "no_match") & non_empty(F.col("trace_id")))
+        .join(first, "trace_id", "inner")
+        .groupBy("feedback_id")
+        .agg(F.min("first_arrival").alias("first_arrival"))
+    )
+    # Time and product come from the earliest of all rows of the ID.
+    per_id = fb.join(hits.select("feedback_id"), "feedback_id", "left_semi").groupBy("feedback_id").agg(
+        F.min(F.struct("ingested_at", "pims")).alias("r")
+    ).select("feedback_id", "r.*")
+    joined = per_id.join(hits, "feedback_id", "inner")
     lag = (F.unix_micros(F.col("first_arrival")) - F.unix_micros(F.col("ingested_at"))) / F.lit(1_000_000.0)
     return joined.select("feedback_id", "pims", "ingested_at", "first_arrival", lag.alias("lag_seconds"))
 
 
 LATE_TRACE_REPORT_SQL = """
-WITH f AS (
-  SELECT feedback_id, min(ingested_at) AS ingested_at, arg_min(pims, ingested_at) AS pims, arg_min(trace_id, ingested_at) AS trace_id
-  FROM feedback WHERE link_mode = 'no_match' AND trace_id IS NOT NULL AND trace_id <> '' GROUP BY feedback_id
-), t AS (SELECT trace_id, min(arrived_at) AS first_arrival FROM traces WHERE trace_id IS NOT NULL GROUP BY trace_id)
-SELECT f.feedback_id, f.pims, f.ingested_at, t.first_arrival,
-  (epoch_us(t.first_arrival) - epoch_us(f.ingested_at)) / 1000000.0 AS lag_seconds
-FROM f JOIN t USING (trace_id)
+WITH t AS (SELECT trace_id, min(arrived_at) AS first_arrival FROM traces WHERE trace_id IS NOT NULL GROUP BY trace_id),
+h AS (
+  SELECT f.feedback_id, min(t.first_arrival) AS first_arrival
+  FROM feedback f JOIN t ON f.trace_id = t.trace_id
+  WHERE f.link_mode = 'no_match' AND f.trace_id <> '' GROUP BY f.feedback_id
+), a AS (
+  SELECT feedback_id, min(ingested_at) AS ingested_at, arg_min(pims, ingested_at) AS pims
+  FROM feedback WHERE feedback_id IN (SELECT feedback_id FROM h) GROUP BY feedback_id
+)
+SELECT a.feedback_id, a.pims, a.ingested_at, h.first_arrival,
+  (epoch_us(h.first_arrival) - epoch_us(a.ingested_at)) / 1000000.0 AS lag_seconds
+FROM a JOIN h USING (feedback_id)
 """
 
 
