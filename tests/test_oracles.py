@@ -42,6 +42,7 @@ CASES = [
     (reports.late_trace_report, reports.LATE_TRACE_REPORT_SQL),
     (reports.feedback_delay_by_pims, reports.FEEDBACK_DELAY_BY_PIMS_SQL),
     (reports.stored_tracking_repeats, reports.STORED_TRACKING_REPEATS_SQL),
+    (reports.unlinked_reasons, reports.UNLINKED_REASONS_SQL),
 ]
 
 

@@ -311,3 +311,28 @@ SELECT r.feedback_id, r.ingested_at,
           AND (r.user_id IS NULL OR r.user_id = '' OR s.user_id = r.user_id)) AS repeat
 FROM feedback r
 """
+
+
+def unlinked_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why stored feedback is unlinked: per product and link reason, rows and usable keys.
+
+    Separates feedback that can never link (no key at all) from feedback
+    waiting for a trace (a trace or tracking ID is present).
+    """
+    fb = TableSet(spark, data_dir).feedback().where(F.col("link_mode") == "no_match")
+    return fb.groupBy("pims", "link_reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("feedback_id").alias("feedback_ids"),
+        F.count_if(non_empty(F.col("trace_id"))).alias("with_trace_id"),
+        F.count_if(non_empty(F.col("tracking_id"))).alias("with_tracking_id"),
+        F.count_if(~non_empty(F.col("trace_id")) & ~non_empty(F.col("tracking_id"))).alias("without_keys"),
+    )
+
+
+UNLINKED_REASONS_SQL = """
+SELECT pims, link_reason, count(*) AS rows, count(DISTINCT feedback_id) AS feedback_ids,
+  count(*) FILTER (WHERE trace_id IS NOT NULL AND trace_id <> '') AS with_trace_id,
+  count(*) FILTER (WHERE tracking_id IS NOT NULL AND tracking_id <> '') AS with_tracking_id,
+  count(*) FILTER (WHERE (trace_id IS NULL OR trace_id = '') AND (tracking_id IS NULL OR tracking_id = '')) AS without_keys
+FROM feedback WHERE link_mode = 'no_match' GROUP BY pims, link_reason
+"""
