@@ -43,6 +43,7 @@ CASES = [
     (reports.feedback_delay_by_pims, reports.FEEDBACK_DELAY_BY_PIMS_SQL),
     (reports.stored_tracking_repeats, reports.STORED_TRACKING_REPEATS_SQL),
     (reports.unlinked_reasons, reports.UNLINKED_REASONS_SQL),
+    (reports.trace_arrival_lag, reports.TRACE_ARRIVAL_LAG_SQL),
 ]
 
 

@@ -336,3 +336,31 @@ SELECT pims, link_reason, count(*) AS rows, count(DISTINCT feedback_id) AS feedb
   count(*) FILTER (WHERE (trace_id IS NULL OR trace_id = '') AND (tracking_id IS NULL OR tracking_id = '')) AS without_keys
 FROM feedback WHERE link_mode = 'no_match' GROUP BY pims, link_reason
 """
+
+
+def trace_arrival_lag(spark: SparkSession, data_dir: str, lookback_hours: int = 168) -> DataFrame:
+    """How late traces reach the log, per endpoint, to size the relink lookbacks.
+
+    Per endpoint, over trace rows with a request time: rows, the lower median
+    and the maximum of arrived_at minus request_time in seconds, and the rows
+    arriving later than ``lookback_hours`` after their request.
+    """
+    tr = TableSet(spark, data_dir).traces().where(F.col("request_time").isNotNull())
+    lag = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("request_time"))) / F.lit(1_000_000.0)
+    rows = tr.select("endpoint", lag.alias("lag"))
+    return rows.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_lag"),
+        F.max("lag").alias("max_lag"),
+        F.count_if(F.col("lag") > F.lit(lookback_hours * 3600.0)).alias("beyond_lookback"),
+    )
+
+
+TRACE_ARRIVAL_LAG_SQL = """
+WITH d AS (SELECT endpoint, (epoch_us(arrived_at) - epoch_us(request_time)) / 1000000.0 AS lag
+           FROM traces WHERE request_time IS NOT NULL),
+r AS (SELECT endpoint, lag, row_number() OVER (PARTITION BY endpoint ORDER BY lag) AS k, count(*) OVER (PARTITION BY endpoint) AS n FROM d)
+SELECT endpoint, max(n) AS rows, max(lag) FILTER (WHERE k = CAST(ceil(n / 2.0) AS BIGINT)) AS median_lag, max(lag) AS max_lag,
+  count(*) FILTER (WHERE lag > 168 * 3600.0) AS beyond_lookback
+FROM r GROUP BY endpoint
+"""
