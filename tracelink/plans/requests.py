@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.functions import keys, validate
-from tracelink.functions.fingerprint import with_fingerprint
 from tracelink.functions.parse import parse_payloads
 from tracelink.operators import intake
 from tracelink.operators.link import link_cascade
