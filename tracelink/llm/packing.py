@@ -11,10 +11,13 @@ into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ from tracelink.llm.tables import corpus_table, file_bytes, saved
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 16
 MERGED_TASKS = 32
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_CHARS = 64
 END_OF_DOCUMENT = (1).to_bytes(4, "little")
 PIECE = pa.schema(
@@ -56,14 +59,25 @@ class ChunkTokenizer:
     """
 
     def __init__(self, definition: bytes):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
+        # The same merges without the text clean-up, for words that it would not change.
+        self.merger = Tokenizer.from_str(definition.decode())
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.word_end = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.word_end[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
         spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
         kept = [c for c in spaces if self.encode_whole(c)]
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join(map(re.escape, [*kept, *special]))) if kept or special else None
         self.by_chunk = self.encode_whole("a a\n\tb") == b"".join(map(self.encode_whole, "aab"))
+        self.plain = self.encode_whole("Ab, A.") == b"".join(map(self.encode_whole, ["ab", ",", "a", "."]))
         self.seen: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
@@ -71,9 +85,7 @@ class ChunkTokenizer:
 
     @staticmethod
     def pack(ids: list[int]) -> bytes:
-        import numpy as np
-
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if not self.by_chunk or (self.whole and self.whole.search(text)):
@@ -83,15 +95,37 @@ class ChunkTokenizer:
             return b"".join(map(self.seen.__getitem__, chunks))
         except KeyError:
             pass
-        seen = self.seen
-        new = list({c for c in chunks if c not in seen})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {c: self.pack(e.ids) for c, e in zip(new, found)}
-        out = b"".join([ids[c] if c in ids else seen[c] for c in chunks])
-        if len(seen) > REMEMBERED_CHUNKS:
-            self.seen = seen = {}
-        seen.update((c, i) for c, i in ids.items() if len(c) <= REMEMBERED_CHARS)
-        return out
+        if len(self.seen) > REMEMBERED_CHUNKS:
+            self.seen = {}
+        seen, own = self.seen, {}
+        # A letter run followed by one mark is two tokens' worth of text, and ASCII case does not matter.
+        parts = {c: self.split_mark(c) for c in set(chunks) if c not in seen}
+        new = list({p for pair in parts.values() for p in pair if p not in seen})
+        for p, ids in self.encode_parts(new):
+            (seen if len(p) <= REMEMBERED_CHARS else own)[p] = ids
+        for c, pair in parts.items():
+            ids = b"".join([seen[p] if p in seen else own[p] for p in pair])
+            (seen if len(c) <= REMEMBERED_CHARS else own)[c] = ids
+        return b"".join([seen[c] if c in seen else own[c] for c in chunks])
+
+    def encode_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids; plain lower-case words are merged in one call."""
+        words = [p for p in parts if self.plain and p.isalpha() and p == p.lower() and is_normalized("NFC", p)]
+        if words:
+            ids = np.array(self.merger.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.word_end[ids]) + 1)).tolist()
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                yield from ((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+                parts = list(set(parts).difference(words))
+        for p, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            yield p, self.pack(e.ids)
+
+    def split_mark(self, chunk: str) -> tuple[str, ...]:
+        """``chunk`` as parts that are tokenized apart, in lower case where that is plain."""
+        if self.plain and chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+            return (chunk[:-1].lower() if chunk.isascii() else chunk[:-1], chunk[-1])
+        return (chunk.lower() if self.plain and chunk.isascii() else chunk,)
 
 
 @lru_cache(maxsize=2)

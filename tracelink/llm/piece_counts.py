@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelink.llm.tables import corpus_table, file_bytes
 
 SPACE_MARK = "▁"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 64
 
 
@@ -32,37 +32,47 @@ class PieceCounter:
 
         self.encoder = SentencePieceProcessor(model_proto=model)
         pieces = [self.encoder.id_to_piece(i) for i in range(self.encoder.get_piece_size())]
-        # Words are independent only if no piece holds a word start after another character.
-        self.by_word = not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", p) for p in pieces)
+        # Words are independent only if no piece holds a word start or a line break after another character.
+        self.by_word = not any(re.search(f".{SPACE_MARK}|\n", p.lstrip(SPACE_MARK), re.S) for p in pieces)
         starts = [p[1:] for p in pieces if len(p) > 1 and p[0] == SPACE_MARK and SPACE_MARK not in p[1:]]
         self.whole = {w: 1 for w, ids in zip(starts, self.encoder.encode(starts)) if len(ids) == 1}
         self.whole[""] = 1  # a space that no word follows
+        # Marks that are a piece of their own and that no piece joins to a letter before them.
+        self.marks = {m for m in ".,;:!?" if m in pieces and not any(re.search(rf"[^\W\d_]\{m}", p) for p in pieces)}
         self.seen: dict[str, int] = dict(self.whole)
 
-    def words(self, text: str) -> list[str]:
-        """The parts between word starts; extra spaces stay in front of the next word."""
-        if "  " not in text and text[0] != " " and text[-1] != " ":
-            return text.split(" ")
-        return [w[1:] for w in re.findall(" +[^ ]*", " " + text)]
-
     def count(self, text: str) -> int:
         if not text:
             return 0
         if not self.by_word or SPACE_MARK in text:
             return len(self.encoder.encode(text))
-        words = self.words(text)
+        if "  " not in text and text[0] != " " and text[-1] != " ":
+            words = text.replace("\n", " \n").split(" ")  # a line starts a part of its own
+        else:
+            words = re.findall(" +[^ ]*", " " + text)  # spaces stay in front of their word
         try:
             return sum(map(self.seen.__getitem__, words))
         except KeyError:
-            pass
-        seen = self.seen
-        new = list({w for w in words if w not in seen})
-        counts = dict(zip(new, map(len, self.encoder.encode(new))))
-        total = sum(counts[w] if w in counts else seen[w] for w in words)
-        if len(seen) > REMEMBERED_WORDS:
-            self.seen = seen = dict(self.whole)
-        seen.update((w, n) for w, n in counts.items() if len(w) <= REMEMBERED_CHARS)
-        return total
+            self.learn({w for w in words if w not in self.seen})
+        return sum(self.seen[w] if w in self.seen else self.rest[w] for w in words)
+
+    def learn(self, new: set[str]) -> None:
+        """Add the counts of ``new`` words: to ``seen``, or to ``rest`` for this text only if they are long."""
+        if len(self.seen) > REMEMBERED_WORDS:
+            old, self.seen = self.seen, dict(self.whole)
+            self.rest = old
+        else:
+            self.rest = {}
+        ended = {w for w in new if w[-1] in self.marks and w[-2:-1].isalpha()}
+        stems = list({w[:-1] for w in ended if w[:-1] not in self.seen} | (new - ended))
+        ids = self.encoder.encode([w[1:] if w[0] == " " else w for w in stems], num_threads=1)
+        for w, n in zip(stems, map(len, ids)):
+            # The encoder puts a space before the text, which a line start does not have.
+            n = 1 if w == " " else n - (w[0] == "\n")
+            (self.seen if len(w) <= REMEMBERED_CHARS else self.rest)[w] = n
+        for w in ended:
+            n = (self.seen[w[:-1]] if w[:-1] in self.seen else self.rest[w[:-1]]) + 1
+            (self.seen if len(w) <= REMEMBERED_CHARS else self.rest)[w] = n
 
 
 @lru_cache(maxsize=2)
