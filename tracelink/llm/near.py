@@ -1,8 +1,8 @@
 """Near duplicates by MinHash with odd sketches.
 
-A document is the set of its five-word shingles. Its MinHash samples are used
-twice. Groups of samples form band keys, and documents that share a key are
-candidates. All samples are also folded into a bitmap that keeps, per bit, the
+A document is the set of its five-word shingles. Groups of its MinHash samples
+form band keys, and documents that share a key with others are candidates. For
+those, many more samples are folded into a bitmap that keeps, per bit, the
 parity of the samples that fall on it: the differing samples of two documents
 are what is left in the XOR of their bitmaps, so its population count tells
 high similarities apart closely. Candidates that pass are confirmed on the
@@ -30,14 +30,13 @@ from tracelink.llm.tables import corpus_table, saved
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, BAND_SAMPLES = 40, 5
-SKETCH_BITS = 512
+SKETCH_SAMPLES, SKETCH_BITS = 1024, 2048
 #: How far an estimate from the sketches may lie below the asked similarity; over four standard errors.
-MARGIN = 0.16
+MARGIN = 0.065
 BLOCK = 2000
 
-_SAMPLES = BANDS * BAND_SAMPLES
-_FACTORS = np.random.default_rng(20240517).integers(1, 2**63, _SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = np.arange(_SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.random.default_rng(20240517).integers(1, 2**63, SKETCH_SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.arange(SKETCH_SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -64,11 +63,11 @@ def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(joined)
 
 
-def min_hashes(values: np.ndarray) -> np.ndarray:
-    """One MinHash sample per factor, taken in slices so that a long document needs little memory."""
-    least = np.full(_SAMPLES, np.iinfo(np.uint64).max)
-    for at in range(0, len(values), 2048):
-        np.minimum(least, (values[at : at + 2048, None] * _FACTORS).min(axis=0), out=least)
+def min_hashes(values: np.ndarray, count: int) -> np.ndarray:
+    """``count`` MinHash samples, taken in slices so that a long document needs little memory."""
+    least = np.full(count, np.iinfo(np.uint64).max)
+    for at in range(0, len(values), 256):
+        np.minimum(least, (values[at : at + 256, None] * _FACTORS[:count]).min(axis=0), out=least)
     return least
 
 
@@ -88,7 +87,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 
 def most_differing_bits(similarity: float) -> int:
     """The XOR population count that two sketches of this similarity have on average."""
-    apart = 2 * _SAMPLES * (1 - similarity)
+    apart = 2 * SKETCH_SAMPLES * (1 - similarity)
     return int(np.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** apart)))
 
 
@@ -100,19 +99,17 @@ def similar_enough(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return 100 * shared >= round(100 * similarity) * (len(a) + len(b) - shared)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, 128 bits that name the shingle set, band keys and sketch of each row."""
+def _band_keys(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, 128 bits that name the shingle set, and the band keys of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, bands, odd = [], [], [], []
+            sizes, names, bands = [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
-                samples = min_hashes(found)
                 sizes.append(len(found))
                 names.append(np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64))
-                bands.append(band_keys(samples) if len(found) else [])
-                odd.append(odd_sketch(samples))
+                bands.append(band_keys(min_hashes(found, BANDS * BAND_SAMPLES)) if len(found) else [])
             a, b = np.array(names, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
                 [
@@ -121,15 +118,25 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     pa.array(a),
                     pa.array(b),
                     pa.array(bands, pa.list_(pa.int64())),
-                    pa.array(odd, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
             )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """The odd sketch of each row of ``texts`` (doc_id, text), with the ID as ``node``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = [odd_sketch(min_hashes(shingles(t), SKETCH_SAMPLES)) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(odd, pa.list_(pa.int64()))], ["node", "odd"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "node long, odd array<long>")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -192,18 +199,20 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     with nothing, have no component and stay.
     """
     most_bits = most_differing_bits(similarity - MARGIN)
-    rows = saved(_sketches(docs), "sketches")
+    rows = saved(_band_keys(docs), "band-keys")
     named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     firsts = named.join(classes, ["set_a", "set_b"]).where("doc_id = node").dropDuplicates(["set_a", "set_b"])
-    firsts = saved(firsts.select("node", "bands", "odd"), "distinct-sets")
+    firsts = firsts.select("node", "bands")
 
     # Documents that share a band key with others, and the first document of each key.
-    keys = firsts.select("node", F.explode("bands").alias("key"))
+    keys = saved(firsts.select("node", F.explode("bands").alias("key")), "keys")
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(keys.join(shared, "key"), "band-groups")
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").where("text IS NOT NULL"), "candidate-texts")
+    odd = saved(_sketches(texts), "sketches")
     bits = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    odd = firsts.select("node", "odd")
     pairs = members.where("node != a").select("a", F.col("node").alias("b")).distinct()
     pairs = (
         pairs.join(odd.select(F.col("node").alias("a"), F.col("odd").alias("odd_a")), "a")
@@ -212,8 +221,6 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .where(F.col("bits") <= most_bits)
     )
     pairs = saved(pairs, "candidates")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").where("text IS NOT NULL"), "candidate-texts")
 
     best = pairs.groupBy("b").agg(F.min_by("a", F.struct("bits", "a")).alias("a"))
     links = _confirmed(best, texts, similarity)
@@ -222,13 +229,13 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         parts = components(links).select(F.col("node").alias(node), F.col("component").alias(label))
         return frame.join(parts, node, "left").withColumn(label, F.coalesce(label, node))
 
-    parts = saved(labelled(firsts.select("node", "odd"), "node", "component"), "components")
+    parts = saved(labelled(odd, "node", "component"), "components")
     of = lambda k: parts.select(F.col("node").alias(k), F.col("component").alias(f"part_{k}"))
     rest = pairs.join(best, ["a", "b"], "left_anti").join(of("a"), "a").join(of("b"), "b").where("part_a != part_b")
     links = links.unionByName(_confirmed(rest, texts, similarity))
 
     # Groups that still fall apart may hold links between documents other than their first.
-    parts = saved(labelled(firsts.select("node", "odd"), "node", "component"), "components")
+    parts = saved(labelled(odd, "node", "component"), "components")
     placed = members.select("key", "n", "node").join(parts, "node")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high AND high IS NOT NULL")
     open_groups = placed.where("n > 2").join(split.select("key"), "key")
