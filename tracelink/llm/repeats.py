@@ -276,6 +276,23 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
+def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with the repeated passages taken out of ``text``, and ``n_chars`` set anew where it exists.
+
+    A character that a passage cuts through goes as well. Rows stay, with an
+    empty text if all of it repeats.
+    """
+    cut = without_repeats(docs, length).select("key", F.try_validate_utf8(F.col("kept").cast("string")).alias("rest"), "kept")
+    cut = cut.select("key", F.coalesce("rest", F.make_valid_utf8(F.col("kept").cast("string"))).alias("rest")).dropDuplicates(["key"])
+    body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    out = docs.withColumn("key", F.xxhash64("doc_id", body)).join(cut, "key", "left")
+    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.replace("rest", F.lit("\ufffd"), F.lit("")))
+    out = out.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated passages of the documents table."""
     return mark_repeats(corpus_table(spark, data_dir, "documents"))
