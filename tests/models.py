@@ -17,7 +17,7 @@ REQUIRED = ["schema_version", "tracking_id", "pims", "timestamp"]
 BOOL_WORDS = {"true": True, "yes": True, "on": True, "t": True, "y": True, "1": True,
               "false": False, "no": False, "off": False, "f": False, "n": False, "0": False}
 NUMERIC = re.compile(r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?)\s*$")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[Tt ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6}))?)?(Z|z|[+-]\d{2}(?::?\d{2})?)?)?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[Tt ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6})\d*)?)?(Z|z|[+-]\d{2}(?::?\d{2})?)?)?$")
 
 
 class Fail(Exception):

@@ -166,15 +166,17 @@ def test_compaction_does_not_change_state(spark, sf_small, tmp_dir):
     tr = spark.read.parquet(os.path.join(sf_small, "traces.parquet"))
     parts = tr.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7)
 
-    def run(compact_after, name):
+    def run(compact, name):
         st = LinkState.open(spark, os.path.join(tmp_dir, name), feedback_seed=os.path.join(sf_small, "feedback.parquet"),
                             index_seed=os.path.join(sf_small, "trace_index.parquet"))
-        st.compact_after = compact_after
         for i, p in enumerate(parts):
             st.apply(p, run=0, batch_id=i, as_of=DEFAULT_AS_OF)
+            if compact:
+                st.index.compact()
+                st.feedback.compact()
         return st
 
-    often, never = run(2, "often"), run(10_000, "never")
+    often, never = run(True, "often"), run(False, "never")
     assert often.index.snapshot() > 0 and never.index.snapshot() == 0
     assert rows_of(often.feedback.read()) == rows_of(never.feedback.read())
     assert rows_of(often.index.read()) == rows_of(never.index.read())

@@ -30,9 +30,11 @@ _FALSE_WORDS = ["false", "no", "off", "f", "n", "0"]
 _NUMERIC_TEXT = r"(?i)\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 ISO_TIMESTAMP = (
     r"\A(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[Tt ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6}))?)?"
+    r"(?:[Tt ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6})\d*)?)?"
     r"(Z|z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
+# Seconds from 1970 to the start of year 1 and to the end of year 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_800
 _NUMERIC_TYPES = r"\A(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"
 
 
@@ -70,13 +72,18 @@ def _string_field(name: str) -> tuple[Column, Column]:
     return ok, F.when(_vtype(name) == "STRING", _vval(name, "string"))
 
 
+def _number_of_text(name: str) -> Column:
+    """Numeric text as a number; a signed ``nan``, which a cast does not take, is NaN too."""
+    return F.coalesce(F.expr(f"try_cast(trim(_s_{name}) AS double)"), F.lit(float("nan")))
+
+
 def _score_field(name: str) -> tuple[Column, Column]:
     text = _vval(name, "string")
     numeric_text = (_vtype(name) == "STRING") & text.rlike(_NUMERIC_TEXT)
     value = (
         F.when(_is_number(name), _vval(name, "double"))
         .when(_vtype(name) == "BOOLEAN", F.when(_vval(name, "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(numeric_text, F.expr(f"try_cast(trim(_s_{name}) AS double)"))
+        .when(numeric_text, _number_of_text(name))
     )
     ok = _is_null(name) | _is_number(name) | (_vtype(name) == "BOOLEAN") | numeric_text
     return ok, value
@@ -102,9 +109,10 @@ def _bool_field(name: str) -> tuple[Column, Column]:
 
 
 def _epoch_micros(seconds: Column) -> Column:
-    """Unix seconds (milliseconds when above 2e10 in magnitude) as microseconds."""
+    """Unix seconds (milliseconds when above 2e10 in magnitude) as microseconds; NULL outside the years 1 to 9999."""
     scaled = F.when(F.abs(seconds) > F.lit(2e10), seconds / F.lit(1000)).otherwise(seconds)
-    return F.round(scaled * F.lit(1_000_000)).cast("long")
+    micros = F.round(scaled * F.lit(1_000_000))
+    return F.when((scaled >= FIRST_SECOND) & (scaled < LAST_SECOND), micros.try_cast("long"))
 
 
 def iso_zone_offset_seconds(text: Column) -> Column:
@@ -147,7 +155,7 @@ def _iso_micros(parts: Column) -> Column:
         + (hour * 3600 + minute * 60 + second - offset).cast("long") * F.lit(1_000_000)
         + frac
     )
-    return F.when(parts.isNotNull() & valid_clock & day.isNotNull(), micros)
+    return F.when(parts.isNotNull() & valid_clock & day.isNotNull() & (g(1) != "0000"), micros)
 
 
 def _timestamp_field(name: str) -> tuple[Column, Column, Column]:
@@ -157,7 +165,7 @@ def _timestamp_field(name: str) -> tuple[Column, Column, Column]:
     iso = is_str & F.col("_iso_timestamp").isNotNull()
     micros = (
         F.when(_is_number(name), _epoch_micros(_vval(name, "double")))
-        .when(numeric_text, _epoch_micros(F.expr(f"try_cast(trim(_s_{name}) AS double)")))
+        .when(numeric_text, _epoch_micros(_number_of_text(name)))
         .when(iso, _iso_micros(F.col("_iso_timestamp")))
     )
     ok = micros.isNotNull()
@@ -221,7 +229,12 @@ def _field_columns() -> tuple:
 def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
     """Parse each request body; output ``keep`` columns, ``parse_ok`` and the typed payload."""
     is_obj, unknown, fields, staged, oks, vals, ts_text, parse_ok, outputs = _field_columns()
-    obj = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$", "map<string,variant>")
+    # The parser stops after the first value. As the first of exactly two
+    # elements, the second being a hash of the body, nothing can follow it.
+    mark = F.sha2(F.col(body_col), 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(framed, "$[1]", "string") == mark
+    obj = F.when(alone, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
     stage1 = requests.select(*keep, obj.alias("_obj"))
     # Each stage names its results so that later stages reference columns
     # instead of re-evaluating the expressions that produced them.

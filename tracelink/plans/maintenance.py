@@ -25,7 +25,7 @@ from tracelink.operators.intake import purge_condition
 from tracelink.schemas import FEEDBACK_COLUMNS
 from tracelink.session import materialize, scratch_path
 from tracelink.sources import fs
-from tracelink.sources.store import FeedbackStore, IndexStore, batch_tag, tag_order
+from tracelink.sources.store import FeedbackStore, IndexStore, batch_tag, tag_order, unused_run
 from tracelink.sources.tables import TableSet
 
 STEP_NAMES = ["merge_index", "relink_by_trace", "relink_by_tracking", "reconcile_by_trace", "reconcile_by_tracking"]
@@ -129,7 +129,8 @@ def index_upsert(spark: SparkSession, data_dir: str, store_root: str | None = No
     store = IndexStore(spark, store_root or scratch_path(spark, "trace_index"), seed=tables.path("trace_index"))
     store.create_if_absent()
     batch = T.dedupe_batch(T.normalize_traces(tables.traces()))
-    store.write_delta(batch, batch_tag(0, 0), tag_order(0, 0))
+    run = store.next_run()
+    store.write_delta(batch, batch_tag(run, 0), tag_order(run, 0))
     return store.read()
 
 
@@ -182,16 +183,14 @@ def reconcile_sweep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     """
     tables = TableSet(spark, data_dir)
     store = _feedback_store(spark, tables, store_root, "feedback")
-    tag = batch_tag(0, 0)
-    feedback = store.read(exclude_tag=tag)
-    updates = reconcile_steps(feedback, tables.trace_index(), as_of, bounds)
-    store.write_links(updates, tag, tag_order(0, 0))
+    run = store.next_run()
+    updates = reconcile_steps(store.read(), tables.trace_index(), as_of, bounds)
+    store.write_links(updates, batch_tag(run, 0), tag_order(run, 0))
     return store.read()
 
 
 def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                          bounds: LinkBounds = SWEEP_BOUNDS, store_root: str | None = None,
-                          max_passes: int = 1000) -> DataFrame:
+                          bounds: LinkBounds = SWEEP_BOUNDS, store_root: str | None = None) -> DataFrame:
     """Repeat the sweep until a pass links nothing; writes each pass and the number of passes.
 
     The result is the fixed point: old rows that can never match stay in
@@ -200,16 +199,13 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime =
     tables = TableSet(spark, data_dir)
     store = _feedback_store(spark, tables, store_root, "feedback")
     index = tables.trace_index()
-    passes = 0
-    while passes < max_passes:
-        tag = batch_tag(0, passes)
-        feedback = store.read(exclude_tag=tag)
-        updates = _materialize(reconcile_steps(feedback, index, as_of, bounds))
-        changed = updates.count()
+    run, passes = store.next_run(), 0
+    while True:  # ends, since every pass but the last links rows for good
+        updates = _materialize(reconcile_steps(store.read(), index, as_of, bounds))
         passes += 1
-        if changed == 0:
+        if updates.isEmpty():
             break
-        store.write_links(updates, tag, tag_order(0, passes - 1))
+        store.write_links(updates, batch_tag(run, passes), tag_order(run, passes))
     fs.write_text(spark, os.path.join(store.root, f"_passes_{time.time_ns():020d}"), str(passes))
     return store.read()
 
@@ -225,7 +221,8 @@ def link_microbatch(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     tables = TableSet(spark, data_dir)
     root = store_root or scratch_path(spark, "link_state")
     state = LinkState.open(spark, root, feedback_seed=tables.path("feedback"), index_seed=tables.path("trace_index"))
-    state.apply(tables.traces(), run=0, batch_id=0, as_of=as_of, bounds=bounds)
+    run = unused_run(spark, state.feedback.root, state.index.root)
+    state.apply(tables.traces(), run=run, batch_id=0, as_of=as_of, bounds=bounds)
     return state.feedback.read()
 
 

@@ -151,7 +151,7 @@ def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None =
     fresh = materialize(intake.new_records(_valid(spark, data_dir, reused=True), store.rows()))
     linked = link_cascade(fresh, tables.trace_index())
     records = intake.feedback_records(linked)
-    path = store.append_rows(records, batch_tag(0, 0))
+    path = store.append_rows(records, batch_tag(store.next_run(), 0))
     written = spark.read.parquet(path)
     seq = fresh.select("payload_hash", "request_seq")
     return written.join(seq, "payload_hash").select("feedback_id", "payload_hash", "request_seq", "ingested_at")

@@ -65,6 +65,21 @@ def batch_tag(run: int, batch_id: int) -> str:
     return f"r{run:05d}-b{batch_id:012d}"
 
 
+def unused_run(spark: SparkSession, *roots: str) -> int:
+    """A run number above that of every write below the store folders ``roots``.
+
+    Each job run takes its own number, so that it adds to what earlier runs
+    stored; a number is used again only to replay the same batch.
+    """
+    runs = [-1]
+    for root in roots:
+        for snap in fs.list_dirs(spark, root):
+            for kind in ("rows", "links", "delta") if snap.startswith("snapshot=") else ():
+                tags = fs.list_dirs(spark, os.path.join(root, snap, kind))
+                runs += [int(t[1:].split("-b")[0]) for t in tags if t.startswith("r") and "-b" in t]
+    return max(runs) + 1
+
+
 def tag_order(run: int, batch_id: int) -> int:
     return run * 10**12 + batch_id
 
@@ -114,10 +129,9 @@ class _Versioned:
     def create_if_absent(self) -> None:
         fs.mkdirs(self.spark, self._snap_dir())
 
-    def pending_writes(self) -> int:
-        """Committed tag folders in the current snapshot (what a compaction would fold in)."""
-        snap = self._snap_dir()
-        return sum(len(fs.list_dirs(self.spark, os.path.join(snap, kind))) for kind in ("rows", "links", "delta"))
+    def next_run(self) -> int:
+        """The number under which a new job run writes to this store."""
+        return unused_run(self.spark, self.root)
 
 
 class FeedbackStore(_Versioned):
@@ -158,7 +172,7 @@ class FeedbackStore(_Versioned):
         return self._commit_new_snapshot(df.select(*FEEDBACK_COLUMNS), "rows")
 
     def compact(self) -> int:
-        """Fold appended rows and link updates into a new snapshot of the current table."""
+        """Fold appended rows and link updates into a new snapshot; run it while nothing writes to the store."""
         return self.replace_all(self.read())
 
 
@@ -196,5 +210,5 @@ class IndexStore(_Versioned):
         return self._write(out, "delta", tag)
 
     def compact(self, by_arrival: bool = False) -> int:
-        """Fold the deltas into a new snapshot of the current index."""
+        """Fold the deltas into a new snapshot; run it while nothing writes to the store."""
         return self._commit_new_snapshot(self.read(by_arrival=by_arrival), "rows")
