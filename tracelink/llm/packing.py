@@ -103,9 +103,12 @@ class ChunkTokenizer:
         new = list({p for pair in parts.values() for p in pair if p not in seen})
         for p, ids in self.encode_parts(new):
             (seen if len(p) <= REMEMBERED_CHARS else own)[p] = ids
+        fresh = set(new)
         for c, pair in parts.items():
-            ids = b"".join([seen[p] if p in seen else own[p] for p in pair])
-            (seen if len(c) <= REMEMBERED_CHARS else own)[c] = ids
+            if pair[0] != c:
+                # A new word is remembered once, and its other forms when they come again.
+                keep = len(c) <= REMEMBERED_CHARS and pair[0] not in fresh
+                (seen if keep else own)[c] = b"".join([seen[p] if p in seen else own[p] for p in pair])
         return b"".join([seen[c] if c in seen else own[c] for c in chunks])
 
     def encode_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
