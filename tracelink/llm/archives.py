@@ -40,8 +40,8 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(uri if "://" in uri else uri.replace(":", "://", 1))
 
 
-def sha1_base32(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
 
 
 def record_uri(page_id: int | None) -> str:
@@ -53,14 +53,15 @@ def page_of(uri: str | None) -> int | None:
     return int(number) if number else None
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, date: str) -> bytes:
-    """One WARC record; a revisit names the record with the same payload instead of repeating it."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes | None, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record; without a payload a revisit, which names the record that holds the same payload."""
+    revisit = payload is None
     block = b"" if revisit else HTTP_HEAD + payload
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
         ("WARC-Record-ID", record_uri(page_id)),
         ("WARC-Date", date),
-        ("WARC-Payload-Digest", "sha1:" + sha1_base32(payload)),
+        ("WARC-Payload-Digest", "sha1:" + digest),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", len(block)),
     ]
@@ -132,6 +133,12 @@ def zip_members(source, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
+def small_steps(batch: pa.RecordBatch, rows: int = 64) -> Iterator[dict]:
+    """The rows of a batch as dictionaries, of which only a few exist at a time."""
+    for at in range(0, batch.num_rows, rows):
+        yield from batch.slice(at, rows).to_pylist()
+
+
 def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as one package per task; returns path, records and bytes.
 
@@ -152,28 +159,33 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0) ->
         index, at = [], 0
         with files.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
             with package.open(DATA, "w", force_zip64=True) as data:
-                for batch in (b for part in ([first], batches) for b in part):
-                    for row in batch.to_pylist():
-                        payload = (row["html"] or "").encode()
-                        revisit = len(payload) >= smallest_revisit and row["page_id"] != row["stored_id"]
-                        record = gzip.compress(
-                            warc_record(row["page_id"], row["url"], payload, row["stored_id"], revisit, date), 1, mtime=0
-                        )
-                        data.write(record)
-                        index.append({"page": row["page_id"], "offset": at, "length": len(record)})
-                        at += len(record)
+                for row in (r for part in ([first], batches) for b in part for r in small_steps(b)):
+                    digest = base32(bytes.fromhex(row["digest"]))
+                    record = warc_record(row["page_id"], row["url"], row["payload"], digest, row["stored_id"], date)
+                    record = gzip.compress(record, 1, mtime=0)
+                    data.write(record)
+                    index.append({"page": row["page_id"], "offset": at, "length": len(record)})
+                    at += len(record)
             package.writestr(INDEX, "".join(json.dumps(x) + "\n" for x in index))
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [len(index)], "bytes": [at]})
 
-    digest = F.sha1(F.coalesce("html", F.lit("")))
-    stored = pages.groupBy(digest.alias("digest")).agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("copies"))
-    repeated = stored.where("copies > 1").drop("copies")
-    rows = pages.select("page_id", "url", "html", digest.alias("digest")).join(repeated, "digest", "left")
-    only = F.coalesce("stored_id", "page_id").alias("stored_id")
-    return saved(
-        rows.select(F.col("page_id").cast("long"), "url", "html", only).mapInArrow(run, "path string, records long, bytes long"),
-        "archive-list",
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    # Pages below the size limit form a group of their own each, so that they are always stored.
+    alone = F.when(F.octet_length(payload) < smallest_revisit, F.col("page_id"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"), alone.cast("long").alias("alone"))
+    groups = rows.groupBy("digest", "alone").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("copies"))
+    # Payloads travel by digest and page, so a payload shared by many pages is no hot key; revisits travel without it.
+    r, g = rows.alias("r"), groups.alias("g")
+    same_page = (F.col("r.digest") == F.col("g.digest")) & F.col("r.page_id").eqNullSafe(F.col("g.stored_id"))
+    responses = r.join(g, same_page, "left_semi").select("page_id", "url", "digest", "payload", F.lit(None).cast("long").alias("stored_id"))
+    same_payload = (F.col("r.digest") == F.col("g.digest")) & F.col("r.alone").eqNullSafe(F.col("g.alone"))
+    revisits = (
+        r.drop("payload")
+        .join(g.where("copies > 1"), same_payload)
+        .where(~F.col("r.page_id").eqNullSafe(F.col("g.stored_id")))
+        .select("r.page_id", "r.url", "r.digest", F.lit(None).cast("binary").alias("payload"), "g.stored_id")
     )
+    return saved(responses.unionByName(revisits).mapInArrow(run, "path string, records long, bytes long"), "archive-list")
 
 
 def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
@@ -215,7 +227,7 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                 fields, payload = parse_record(gzip.decompress(data[at : at + n]))
                 at += n
                 digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
-                if kind == "response" and sha1_base32(payload) != digest:
+                if kind == "response" and base32(hashlib.sha1(payload).digest()) != digest:
                     raise ValueError(f"damaged payload of {fields['warc-record-id']} in {part['path']}")
                 rows.append(
                     (
