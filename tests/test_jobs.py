@@ -155,7 +155,7 @@ def test_ingest_stream_equals_batch_ingest(spark, sf_mid, tmp_dir):
         tagged.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
     state = IngestState(spark, os.path.join(tmp_dir, "state"), feedback_seed=tables.path("feedback"))
     q = start_ingest_stream(spark, request_stream(spark, src + "/*", max_files_per_trigger=1), state,
-                            os.path.join(tmp_dir, "ck"), tables.trace_index(), limits=limits, available_now=True)
+                            os.path.join(tmp_dir, "ck"), tables.trace_index, limits=limits, available_now=True)
     q.awaitTermination()
     got = rows_of(state.outcomes().drop("warnings"))
     assert sum(1 for r in want if r[3] == "rate_limited") > 0
@@ -180,3 +180,26 @@ def test_compaction_does_not_change_state(spark, sf_small, tmp_dir):
     assert often.index.snapshot() > 0 and never.index.snapshot() == 0
     assert rows_of(often.feedback.read()) == rows_of(never.feedback.read())
     assert rows_of(often.index.read()) == rows_of(never.index.read())
+
+
+def test_rejected_traces_get_no_tracking_warning_and_tokens_stay_secret(spark):
+    """Requests made up for this test; the token is not a real one."""
+    import json
+    from datetime import datetime
+
+    from tracelink.config import PolicyConfig
+    from tracelink.schemas import FEEDBACK_SCHEMA, INDEX_SCHEMA
+
+    body = {"tracking_id": "odd", "pims": "p", "timestamp": "2026-03-01T00:00:00Z", "schema_version": "v1", "source_app": "a", "service_name": "s"}
+    bodies = [json.dumps(body | {"trace_id": t, "user_id": t}) for t in ("bad", "tr-1")]
+    rows = [(i, datetime(2026, 3, 1), "10.0.0.1", "Bearer made-up", None, b) for i, b in enumerate(bodies)]
+    asked = spark.createDataFrame(rows, "request_seq long, received_at timestamp, client_ip string, auth_header string, correlation_id string, body string")
+    policy = PolicyConfig(trace_mode="strict", tracking_mode="warn", trace_pattern="tr-", tracking_pattern="trk_")
+    empty = [spark.createDataFrame([], s) for s in (FEEDBACK_SCHEMA, INDEX_SCHEMA)]
+    outcomes = ingest.ingest(asked, *empty, policy).outcomes
+    got = {r.request_seq: r for r in outcomes.collect()}
+    assert (got[0].outcome, got[0].warnings) == ("trace_id_policy_failed", [])
+    assert (got[1].outcome, got[1].warnings) == ("accepted", ["tracking:tracking_id_format_invalid"])
+    assert all("made-up" not in r.token_key for r in got.values())
+    counters = {r.metric: r.value for r in ingest.outcome_counters(outcomes).collect() if r.value}
+    assert counters == {"accepted": 1, "trace_policy_rejected": 1, "tracking_policy_warn": 1, "link_mode_no_match": 1}

@@ -44,6 +44,9 @@ CASES = [
     (reports.stored_tracking_repeats, reports.STORED_TRACKING_REPEATS_SQL),
     (reports.unlinked_reasons, reports.UNLINKED_REASONS_SQL),
     (reports.trace_arrival_lag, reports.TRACE_ARRIVAL_LAG_SQL),
+    (reports.endpoint_rating_trend, reports.ENDPOINT_RATING_TREND_SQL),
+    (linking.link_drift, link_ops.LINK_DRIFT_SQL),
+    (maintenance.feedback_dedupe, maintenance.FEEDBACK_DEDUPE_SQL),
 ]
 
 

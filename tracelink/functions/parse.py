@@ -226,16 +226,28 @@ def _field_columns() -> tuple:
     )
 
 
-def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
-    """Parse each request body; output ``keep`` columns, ``parse_ok`` and the typed payload."""
-    is_obj, unknown, fields, staged, oks, vals, ts_text, parse_ok, outputs = _field_columns()
+def json_object(body: Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else; NULL for any other text."""
     # The parser stops after the first value. As the first of exactly two
     # elements, the second being a hash of the body, nothing can follow it.
-    mark = F.sha2(F.col(body_col), 256)
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(',"'), mark, F.lit('"]')))
+    mark = F.sha2(body, 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
     alone = F.try_variant_get(framed, "$[1]", "string") == mark
-    obj = F.when(alone, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
-    stage1 = requests.select(*keep, obj.alias("_obj"))
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
+
+
+def trace_time(text: Column) -> Column:
+    """The instant that an ISO-8601 text names; no zone means UTC, and a text that names none gives NULL."""
+    micros = _iso_micros(iso_parts(text))
+    in_range = (micros >= FIRST_SECOND * 1_000_000) & (micros < LAST_SECOND * 1_000_000)
+    possible_zone = ~text.rlike(r"[+-]\d{2}:?[6-9]\d\z")
+    return F.when(in_range & possible_zone, F.timestamp_micros(micros))
+
+
+def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
+    """Parse each request body; output ``keep`` columns, ``parse_ok`` and the typed payload."""
+    is_obj, unknown, fields, staged, oks, vals, ts_text, parse_ok, outputs = _field_columns()
+    stage1 = requests.select(*keep, json_object(F.col(body_col)).alias("_obj"))
     # Each stage names its results so that later stages reference columns
     # instead of re-evaluating the expressions that produced them.
     stage2 = stage1.select(*keep, is_obj, unknown, *fields)

@@ -161,11 +161,6 @@ SELECT tracking_id, trace_id AS latest_trace_id, request_time AS latest_time FRO
 """
 
 
-def known_trace_ids(index: DataFrame) -> DataFrame:
-    """Distinct trace IDs of the index, each with the greatest non-NULL request_time."""
-    return index.groupBy("trace_id").agg(F.max("request_time").alias("trace_time"))
-
-
 def trace_fanout(index: DataFrame) -> DataFrame:
     """How many tracking IDs have n traces in the index, per n."""
     per_key = index.where(F.col("tracking_id").isNotNull()).groupBy("tracking_id").agg(

@@ -10,6 +10,13 @@ from tracelink.operators import traces as trace_ops
 from tracelink.sources.tables import TableSet
 
 
+def link_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored links against those that the index gives once the whole trace log is in it."""
+    tables = TableSet(spark, data_dir)
+    batch = trace_ops.dedupe_batch(trace_ops.normalize_traces(tables.traces()))
+    return link_ops.link_drift(tables.feedback(), trace_ops.upsert_index(tables.trace_index(), batch))
+
+
 def tracking_key_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trace row with the tracking key taken from its first source that has one."""
     return trace_ops.extract_tracking_keys(TableSet(spark, data_dir).traces())

@@ -184,7 +184,7 @@ def reconcile_sweep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     tables = TableSet(spark, data_dir)
     store = _feedback_store(spark, tables, store_root, "feedback")
     run = store.next_run()
-    updates = reconcile_steps(store.read(), tables.trace_index(), as_of, bounds)
+    updates = reconcile_steps(store.unlinked(), tables.trace_index(), as_of, bounds)
     store.write_links(updates, batch_tag(run, 0), tag_order(run, 0))
     return store.read()
 
@@ -201,7 +201,7 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime =
     index = tables.trace_index()
     run, passes = store.next_run(), 0
     while True:  # ends, since every pass but the last links rows for good
-        updates = _materialize(reconcile_steps(store.read(), index, as_of, bounds))
+        updates = _materialize(reconcile_steps(store.unlinked(), index, as_of, bounds))
         passes += 1
         if updates.isEmpty():
             break
@@ -356,3 +356,22 @@ m_s2 AS ("""
 
 
 LINK_MICROBATCH_SQL = _microbatch_sql()
+
+
+def feedback_dedupe(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rewrite the feedback table with one row per payload hash, after concurrent writers stored a payload twice.
+
+    A linked row is kept before an unlinked one, then the row stored first. Run it while nothing writes to the store.
+    """
+    store = _feedback_store(spark, TableSet(spark, data_dir), store_root, "feedback")
+    unlinked = F.col("link_mode").eqNullSafe("no_match").alias("unlinked")
+    row = F.struct(*FEEDBACK_COLUMNS).alias("row")
+    best = store.read().groupBy("payload_hash").agg(F.min(F.struct(unlinked, "ingested_at", "feedback_id", row)).alias("best"))
+    store.replace_all(best.select("best.row.*"))
+    return store.read()
+
+
+FEEDBACK_DEDUPE_SQL = """
+SELECT * FROM feedback QUALIFY row_number() OVER (PARTITION BY payload_hash
+  ORDER BY link_mode IS NOT DISTINCT FROM 'no_match', ingested_at NULLS FIRST, feedback_id NULLS FIRST) = 1
+"""

@@ -364,3 +364,49 @@ SELECT endpoint, max(n) AS rows, max(lag) FILTER (WHERE k = CAST(ceil(n / 2.0) A
   count(*) FILTER (WHERE lag > 168 * 3600.0) AS beyond_lookback
 FROM r GROUP BY endpoint
 """
+
+
+def endpoint_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per serving endpoint and UTC day of the inference call.
+
+    A rating belongs to the trace it names, or to its stored link target when
+    the log does not know that trace. Repeats of one rating count once.
+    """
+    tables = TableSet(spark, data_dir)
+    last = F.max(F.struct("arrived_at", "endpoint", "request_time")).alias("last")
+    traces = tables.traces().where(non_empty(F.col("trace_id"))).groupBy("trace_id").agg(last)
+    own = traces.select(F.col("trace_id").alias("own_id"), F.col("last").alias("own"))
+    linked = traces.select(F.col("trace_id").alias("linked_id"), F.col("last").alias("linked"))
+    fb = tables.feedback().select("feedback_id", "trace_id", "link_target_trace_id", "feedback_score_1", "feedback_boolean")
+    found = fb.join(own, F.col("trace_id") == F.col("own_id"), "left")
+    target = F.when(F.col("own_id").isNull(), F.col("link_target_trace_id"))
+    found = found.join(linked, target == F.col("linked_id"), "left").select(
+        "feedback_id", "feedback_score_1", "feedback_boolean",
+        F.coalesce("own_id", "linked_id").alias("trace"), F.coalesce("own", "linked").alias("call"),
+    )
+    ratings = found.where(F.col("trace").isNotNull()).distinct()
+    up, down = F.count_if(F.col("feedback_boolean")), F.count_if(~F.col("feedback_boolean"))
+    return ratings.groupBy(F.col("call.endpoint").alias("endpoint"), utc_date(F.col("call.request_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("feedback_score_1").alias("rated"),
+        F.avg("feedback_score_1").alias("mean_score_1"),
+        up.alias("thumbs_up"),
+        down.alias("thumbs_down"),
+        F.try_divide(up, up + down).alias("up_share"),
+    )
+
+
+ENDPOINT_RATING_TREND_SQL = """
+WITH t AS (
+  SELECT trace_id, endpoint, request_time FROM traces WHERE trace_id <> '' QUALIFY row_number() OVER (
+    PARTITION BY trace_id ORDER BY arrived_at DESC, endpoint DESC, request_time DESC NULLS LAST) = 1
+), r AS (
+  SELECT DISTINCT f.feedback_id, coalesce(a.trace_id, b.trace_id) AS trace_id, f.feedback_score_1, f.feedback_boolean
+  FROM feedback f LEFT JOIN t a ON f.trace_id = a.trace_id LEFT JOIN t b ON f.link_target_trace_id = b.trace_id
+)
+SELECT endpoint, CAST(request_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records, count(feedback_score_1) AS rated,
+  avg(feedback_score_1) AS mean_score_1, count(*) FILTER (WHERE feedback_boolean) AS thumbs_up,
+  count(*) FILTER (WHERE NOT feedback_boolean) AS thumbs_down,
+  count(*) FILTER (WHERE feedback_boolean) / nullif(count(feedback_boolean), 0) AS up_share
+FROM r JOIN t USING (trace_id) GROUP BY 1, 2
+"""

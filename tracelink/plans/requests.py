@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.functions import keys, validate
-from tracelink.functions.parse import parse_payloads
+from tracelink.functions.parse import json_object, parse_payloads, trace_time
 from tracelink.operators import intake
-from tracelink.operators.link import link_cascade
+from tracelink.operators.link import link_as_seen, link_cascade
 from tracelink.session import materialize, scratch_path
 from tracelink.sources.store import FeedbackStore, batch_tag
 from tracelink.sources.tables import TableSet, spread
@@ -229,3 +229,20 @@ def tracking_recent_exists(
     if window_seconds <= 0:
         return parsed.select("request_seq", F.lit(False).alias("recent_exists")).limit(0)
     return intake.recent_tracking(parsed, tables.feedback(), window_seconds).select("request_seq", "recent_exists")
+
+
+def trace_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times that arrive as text, read from the ``timestamp`` field of every request body that is a JSON object."""
+    fields = TableSet(spark, data_dir).requests().select("request_seq", json_object(F.col("body")).alias("fields"))
+    value = fields.select("request_seq", F.try_element_at("fields", F.lit("timestamp")).alias("value"))
+    texts = value.where(F.schema_of_variant("value") == "STRING").select(
+        "request_seq", F.try_variant_get("value", "$", "string").alias("time_text")
+    )
+    return texts.select("request_seq", "time_text", trace_time(F.col("time_text")).alias("trace_time"))
+
+
+def link_at_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each valid submission to the trace log as it stood when the submission arrived."""
+    valid = intake.with_errors(parsed_requests(spark, data_dir)).where("valid")
+    rows = valid.select("request_seq", "received_at", "trace_id", "tracking_id")
+    return link_as_seen(rows, TableSet(spark, data_dir).traces())

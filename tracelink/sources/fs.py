@@ -55,11 +55,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def has_parquet(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark write (its _SUCCESS marker)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the plain files directly under ``path`` (empty when it does not exist)."""
     fs = _fs(spark, path)

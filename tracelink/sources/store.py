@@ -161,6 +161,11 @@ class FeedbackStore(_Versioned):
         )
         return apply_link_updates(self.rows(exclude_tag), latest)
 
+    def unlinked(self, exclude_tag: str | None = None) -> DataFrame:
+        """The rows that no link has been found for; links are final, so linked rows are skipped at the scan."""
+        rows = self.rows(exclude_tag).where(F.col("link_mode") == "no_match")
+        return rows.join(self.links(exclude_tag).select("feedback_id").distinct(), "feedback_id", "left_anti").select(*FEEDBACK_COLUMNS)
+
     def append_rows(self, df: DataFrame, tag: str) -> str:
         return self._write(df.select(*FEEDBACK_COLUMNS), "rows", tag)
 

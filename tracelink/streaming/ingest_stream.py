@@ -10,11 +10,13 @@ and admissions are written under the batch's tag; a replay rewrites them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.config import PolicyConfig, RateLimits
+from tracelink.functions.keys import minus_seconds
 from tracelink.plans.ingest import DEPLOYMENT_POLICY, OUTCOME_COLUMNS, ingest
 from tracelink.schemas import OUTCOME_SCHEMA
 from tracelink.session import materialize, scratch_path
@@ -66,7 +68,7 @@ class IngestState:
             return
         start = batch.agg(F.min("received_at")).first()[0]
         prior = self._log("admissions", ADMISSIONS_SCHEMA, exclude=tag).where(
-            F.unix_micros("admitted_at") >= F.unix_micros(F.lit(start)) - F.lit(int(limits.window_seconds * 1_000_000))
+            F.col("admitted_at") >= minus_seconds(F.lit(start), limits.window_seconds)
         )
         result = ingest(batch, self.feedback.rows(exclude_tag=tag), index, policy, limits, prior_admissions=prior)
         outcomes = materialize(result.outcomes.select(*OUTCOME_COLUMNS))
@@ -76,13 +78,16 @@ class IngestState:
 
 
 def start_ingest_stream(spark: SparkSession, requests: DataFrame, state: IngestState, checkpoint: str,
-                        index: DataFrame | None, policy: PolicyConfig = DEPLOYMENT_POLICY,
+                        index: Callable[[], DataFrame] | None, policy: PolicyConfig = DEPLOYMENT_POLICY,
                         limits: RateLimits = RateLimits(), available_now: bool = False, trigger_seconds: int = 60):
-    """Start the ingest stream over a streaming request DataFrame; returns the StreamingQuery."""
+    """Start the ingest stream over a streaming request DataFrame; returns the StreamingQuery.
+
+    ``index`` is called for every micro-batch, so traces that arrive while the stream runs are seen.
+    """
     run = next_run(spark, state.root, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, batch_tag(run, batch_id), index, policy, limits)
+        state.apply(batch, batch_tag(run, batch_id), index() if index else None, policy, limits)
 
     writer = requests.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -95,7 +100,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, state_root: str | None = N
     root = state_root or scratch_path(spark, "ingest_stream")
     state = IngestState(spark, root, feedback_seed=tables.path("feedback"))
     query = start_ingest_stream(spark, request_stream(spark, data_dir, glob="requests.parquet"), state,
-                                os.path.join(root, "_checkpoint"), tables.trace_index(), available_now=True)
+                                os.path.join(root, "_checkpoint"), tables.trace_index, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
