@@ -160,21 +160,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 
 
 def _across(members: DataFrame, most_bits: int) -> DataFrame:
-    """Candidate pairs of different components within the band groups of ``members`` (key, n, node, component, odd).
+    """Candidate pairs of different components within the band groups of ``members`` (key, n, node, component, odd, bands).
 
-    Groups are cut into blocks, and each task compares two blocks.
+    Groups are cut into blocks, and each task compares two blocks. A pair that
+    shares several band keys comes from the group of the first one only.
     """
 
     def compare(group: pa.Table) -> pa.Table:
         node, part, side = (group.column(c).to_numpy() for c in ("node", "component", "side"))
         odd = np.array(group.column("odd").to_pylist(), np.int64).reshape(len(node), -1).view(np.uint64)
+        bands, key = np.array(group.column("bands").to_pylist(), np.int64), group.column("key")[0].as_py()
         found = [np.empty((0, 2), np.int64)]
         whole = side.min() == side.max()
         for i in range(len(node)):
             rest = slice(i + 1, None)
             near = np.bitwise_count(odd[rest] ^ odd[i]).sum(axis=1) <= most_bits
             near &= (part[rest] != part[i]) & (whole | (side[rest] != side[i]))
-            other = node[rest][near]
+            shared = bands[rest][near] == bands[i]
+            other = node[rest][near][bands[i][shared.argmax(axis=1)] == key]
             found.append(np.stack([np.minimum(other, node[i]), np.maximum(other, node[i])], axis=1))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
@@ -184,9 +187,9 @@ def _across(members: DataFrame, most_bits: int) -> DataFrame:
     spread = members.withColumn("blocks", blocks).withColumn("side", own)
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     spread = spread.select(
-        "key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "node", "component", "odd"
+        "key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "node", "component", "odd", "bands"
     )
-    return spread.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return spread.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -203,10 +206,10 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     firsts = named.join(classes, ["set_a", "set_b"]).where("doc_id = node").dropDuplicates(["set_a", "set_b"])
-    firsts = firsts.select("node", "bands")
+    firsts = saved(firsts.select("node", "bands"), "first-documents")
 
     # Documents that share a band key with others, and the first document of each key.
-    keys = saved(firsts.select("node", F.explode("bands").alias("key")), "keys")
+    keys = firsts.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(keys.join(shared, "key"), "band-groups")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
@@ -239,7 +242,7 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     placed = members.select("key", "n", "node").join(parts, "node")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high AND high IS NOT NULL")
     open_groups = placed.where("n > 2").join(split.select("key"), "key")
-    across = _across(open_groups, most_bits).join(pairs, ["a", "b"], "left_anti")
+    across = _across(open_groups.join(firsts, "node"), most_bits).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(_confirmed(across, texts, similarity))
 
     same_id = named.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
