@@ -30,7 +30,7 @@ def test_samples_of_odd_rows(spark):
 def test_draws_follow_the_probabilities():
     """The first sample is an ordinary draw; later ones are draws from what is left."""
     segmenter = Segmenter(file_bytes(None, "piece_bpe_32k.model"))
-    runs = [segmenter.sample("it is", 2, seed) for seed in range(6000)]
+    runs = segmenter.sample(["it is"] * 6000, 2, list(range(6000)))
     chance = {tuple(ids): math.exp(s) for r in runs for ids, s, _ in r}
     first = Counter(tuple(r[0][0]) for r in runs)
     pairs = Counter((tuple(r[0][0]), tuple(r[1][0])) for r in runs)
@@ -42,6 +42,16 @@ def test_draws_follow_the_probabilities():
 
 def test_few_segmentations_are_all_found():
     segmenter = Segmenter(file_bytes(None, "piece_bpe_32k.model"))
-    samples = segmenter.sample("a", 50, 1)
+    (samples,) = segmenter.sample(["a"], 50, [1])
     assert {tuple(s[0]) for s in samples} == {(segmenter.pieces["▁a"],), (segmenter.pieces["▁"], segmenter.pieces["a"])}
     assert all(chance == 0 for _, _, chance in samples)
+
+
+def test_draws_do_not_depend_on_the_batch():
+    segmenter = Segmenter(file_bytes(None, "piece_bpe_32k.model"))
+    texts = ["one two three", "", "naïve 漢字 \U0001f600 text", "x" * 300, "one two three"]
+    together = segmenter.sample(texts, 4, list(range(5)))
+    for i, text in enumerate(texts):
+        (alone,) = segmenter.sample([text], 4, [i])
+        assert [(a.tolist(), p) for a, p, _ in alone] == [(a.tolist(), p) for a, p, _ in together[i]]
+        assert all(segmenter.processor.decode(a.tolist()) == text for a, _, _ in alone if len(a))

@@ -15,9 +15,11 @@ import heapq
 import math
 import random
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,10 @@ SAMPLES = 3
 SPACE_MARK = "▁"
 #: Powers below 1 flatten the piece probabilities, so that samples differ from the best segmentation.
 FLATTENING = 0.3
-REMEMBERED_WORDS = 100_000
+#: Lattices are built anew once those of the words seen have this many edges.
+REMEMBERED_EDGES = 2_000_000
+#: A share of segmentations this small counts as none left.
+USED_UP = 1e-9
 
 
 def log_inclusion(above: float) -> float:
@@ -36,8 +41,27 @@ def log_inclusion(above: float) -> float:
     return above if above < -30 else math.log(-math.expm1(-math.exp(min(700.0, above))))
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _uniform(seeds: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
+    """Numbers from 0 to 1 that depend on the seeds and counters alone, not on what is drawn together."""
+    for counter in counters:
+        seeds = _mix(seeds + np.atleast_1d(counter + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return (seeds >> np.uint64(11)) * 2.0**-53
+
+
 class Segmenter:
-    """Draws segmentations under piece probabilities that fall with the rank of a piece (Zipf's law)."""
+    """Draws segmentations under piece probabilities that fall with the rank of a piece (Zipf's law).
+
+    The lattices of all words seen lie in flat arrays. A node is a place in a
+    word, and its edges are the pieces that start there; ``cumulative`` holds
+    the node's number plus the running share of its edges, so that one sorted
+    search moves any number of words on by a piece.
+    """
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -50,81 +74,137 @@ class Segmenter:
         self.bytes = {processor.id_to_piece(i): i for i in usable if processor.is_byte(i)}
         self.pieces = {processor.id_to_piece(i): i for i in usable if not processor.is_byte(i)}
         self.longest = max(map(len, self.pieces))
-        self.lattices: dict[str, list] = {}
-
-    def lattice(self, word: str) -> list:
-        """For each place in ``word``: the pieces that start there, with their share of all ways on, and where they end."""
-        found = self.lattices.get(word)
-        if found is None:
-            ahead, found = [0.0] * (len(word) + 1), [[] for _ in word]
-            for i in range(len(word) - 1, -1, -1):
-                edges = []
-                for j in range(i + 1, min(len(word), i + self.longest) + 1):
-                    piece = self.pieces.get(word[i:j])
-                    if piece is not None:
-                        edges.append(((piece,), self.score[piece] + ahead[j], j))
-                if word[i] not in self.pieces:  # spelled in bytes
-                    ids = tuple(self.bytes[f"<0x{b:02X}>"] for b in word[i].encode())
-                    edges.append((ids, sum(self.score[p] for p in ids) + ahead[i + 1], i + 1))
-                top = max(e[1] for e in edges)
-                ahead[i] = top + math.log(sum(math.exp(e[1] - top) for e in edges))
-                found[i] = [(ids, s - ahead[i], math.exp(s - ahead[i]), j) for ids, s, j in edges]
-            if len(self.lattices) >= REMEMBERED_WORDS:
-                self.lattices.clear()
-            if len(word) <= 64:
-                self.lattices[word] = found
-        return found
-
-    def draw_word(
-        self, word: str, rng: random.Random, barred: dict[tuple[int, ...], float] | None = None
-    ) -> tuple[tuple[int, ...], float]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.first_node: dict[str, int] = {}
+        self.cumulative, self.log_share = array("d"), array("d")
+        self.piece, self.target, self.edges_end = array("i"), array("q"), array("q")
+
+    def add_word(self, word: str) -> None:
+        """Append the lattice of ``word``; a character without a piece is spelled in bytes, one node each."""
+        n, base = len(word), len(self.edges_end)
+        ahead, nodes, spelled = [0.0] * (n + 1), [[] for _ in word], []
+        for i in range(n - 1, -1, -1):
+            edges = []
+            for j in range(i + 1, min(n, i + self.longest) + 1):
+                piece = self.pieces.get(word[i:j])
+                if piece is not None:
+                    edges.append((piece, self.score[piece] + ahead[j], base + j if j < n else -1))
+            if word[i] not in self.pieces:
+                ids, after = [self.bytes[f"<0x{b:02X}>"] for b in word[i].encode()], base + i + 1 if i + 1 < n else -1
+                for piece in ids[:0:-1]:
+                    spelled.append([(piece, 0.0, after)])
+                    after = base + n + len(spelled) - 1
+                edges.append((ids[0], sum(self.score[p] for p in ids) + ahead[i + 1], after))
+            top = max(e[1] for e in edges)
+            ahead[i] = top + math.log(sum(math.exp(e[1] - top) for e in edges))
+            nodes[i] = [(piece, s - ahead[i], after) for piece, s, after in edges]
+        for node, edges in enumerate(nodes + spelled, base):
+            share = 0.0
+            for piece, s, after in edges:
+                share += math.exp(s)
+                self.cumulative.append(node + min(share, 1.0))
+                self.log_share.append(s)
+                self.piece.append(piece)
+                self.target.append(after)
+            self.edges_end.append(len(self.piece))
+        self.first_node[word] = base
+
+    def draw(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A segmentation of each word by its probability: all ids in order, ids per word, log-probability per word."""
+        cumulative, log_share, piece, target, end = map(
+            np.asarray, (self.cumulative, self.log_share, self.piece, self.target, self.edges_end)
+        )
+        log_p, active, step = np.zeros(len(nodes)), np.arange(len(nodes)), 0
+        words, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+        while len(active):
+            edge = np.searchsorted(cumulative, nodes + _uniform(seeds[active], step), side="right")
+            edge = np.minimum(edge, end[nodes] - 1)
+            words.append(active)
+            ids.append(piece[edge])
+            log_p[active] += log_share[edge]
+            nodes = target[edge]
+            active, nodes, step = active[nodes >= 0], nodes[nodes >= 0], step + 1
+        word = np.concatenate(words)
+        return np.concatenate(ids)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(log_p)), log_p
+
+    def draw_other(self, word: str, barred: dict[tuple[int, ...], float], rng: random.Random) -> tuple[tuple[int, ...], float]:
         """One segmentation of a word by its probability, given that it is none of the ``barred`` ones."""
-        lattice, at, ids, log_p, barred = self.lattice(word), 0, (), 0.0, barred or {}
-        while at < len(word):
-            edges = lattice[at]
-            shares = [e[2] for e in edges]
-            if barred:  # take away what the barred ways have of each edge
-                n = len(ids)
-                for way, way_p in barred.items():
-                    k = next(k for k, e in enumerate(edges) if way[n : n + len(e[0])] == e[0])
-                    shares[k] = max(0.0, shares[k] - math.exp(way_p - log_p))
-            edge = edges[0] if len(edges) == 1 else rng.choices(edges, shares)[0]
-            ids += edge[0]
-            log_p += edge[1]
-            at = edge[3]
-            barred = {w: p for w, p in barred.items() if w[: len(ids)] == ids} if barred else barred
+        node, ids, log_p = self.first_node[word], (), 0.0
+        while node >= 0:
+            edges = range(self.edges_end[node - 1] if node else 0, self.edges_end[node])
+            shares = {self.piece[e]: math.exp(self.log_share[e]) for e in edges}
+            least = {piece: share * USED_UP / 10 for piece, share in shares.items()}
+            for way, way_p in barred.items():  # take away what the barred ways have of each edge
+                shares[way[len(ids)]] -= math.exp(way_p - log_p)
+            edge = rng.choices(edges, [s if s > least[p] else 0.0 for p, s in shares.items()])[0] if len(edges) > 1 else edges[0]
+            ids += (self.piece[edge],)
+            log_p += self.log_share[edge]
+            node = self.target[edge]
+            barred = {w: p for w, p in barred.items() if w[: len(ids)] == ids}
         return ids, log_p
 
-    def sample(self, text: str, count: int, seed: int) -> list[tuple[list[int], float, float]]:
-        """Up to ``count`` different segmentations: ids, log-probability, and the log-chance of being in the sample."""
-        if not text:
-            return [([], 0.0, 0.0)]
-        rng = random.Random(seed)
-        words = re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + text.replace(" ", SPACE_MARK))
-        # A set of segmentations: its bound, the choices before the first free word, and what that word may not be.
-        heap: list[tuple] = [(math.log(rng.expovariate(1)), 0, 0, [], {})]
-        out, tie = [], 0
-        while heap and len(out) < count:
-            bound, _, start, choices, barred = heapq.heappop(heap)
-            choices = list(choices)
-            for i in range(start, len(words)):
-                choices.append(self.draw_word(words[i], rng, barred if i == start else None))
-            out.append(([p for ids, _ in choices for p in ids], sum(s for _, s in choices)))
-            before, rest = sum(s for _, s in choices[:start]), []
-            for i in range(start, len(words)):
-                ids, log_p = choices[i]
-                taken = (barred if i == start else {}) | {ids: log_p}
-                free = 1 - sum(map(math.exp, taken.values()))
-                if free > 1e-12:
-                    # Gumbel noise on the mass of this set, given that it stays below the bound it came from.
-                    mass = before + math.log(free)
-                    rest.append((-mass + math.log(math.exp(min(700.0, mass + bound)) + rng.expovariate(1)), i, taken))
-                before += log_p
-            for value, i, taken in heapq.nsmallest(count - len(out) + 1, rest, key=lambda r: r[0]):
-                tie += 1
-                heapq.heappush(heap, (value, tie, i, choices[:i], taken))
-        limit = -heap[0][0] if heap else -math.inf
-        return [(ids, s, log_inclusion(s - limit)) for ids, s in out]
+    def sample(self, texts: list[str], count: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """Up to ``count`` different segmentations per text: ids, log-probability, and the log-chance of being in the sample.
+
+        The searches of all texts advance together, one sample a pass.
+        """
+        if len(self.piece) > REMEMBERED_EDGES:
+            self.forget()
+        words = [re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + t.replace(" ", SPACE_MARK)) if t else [] for t in texts]
+        for word in {w for found in words for w in found}.difference(self.first_node):
+            self.add_word(word)
+        sizes = np.array([len(w) for w in words], np.int64)
+        nodes = np.fromiter((self.first_node[w] for found in words for w in found), np.int64, sizes.sum())
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        place = np.arange(len(nodes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        text_seeds = np.array(seeds, np.uint64)
+        rngs = [random.Random(seed) for seed in seeds]
+        # Sets of segmentations: the bound, a sample to take the words before the first free one from, that word's place,
+        # and what it may not be.
+        heaps: list[list[tuple]] = [[(math.log(rng.expovariate(1)), 0, None, -1, {})] if t else [] for rng, t in zip(rngs, texts)]
+        out: list[list[tuple]] = [[] for _ in texts]
+        for turn in range(count):
+            opened = {i: heapq.heappop(heap) for i, heap in enumerate(heaps) if heap}
+            start = np.full(len(texts), len(nodes))
+            start[list(opened)] = [item[3] for item in opened.values()]
+            fresh = np.flatnonzero(place > start[owner])
+            draw_number = place[fresh].astype(np.uint64) * np.uint64(count) + np.uint64(turn)
+            drawn, lengths, logs = self.draw(nodes[fresh], _mix(text_seeds[owner[fresh]] + _mix(draw_number)))
+            ends, word_at, id_at = np.append(0, np.cumsum(lengths)), 0, 0
+            for i, (bound, _, parent, at, barred) in opened.items():
+                upto = word_at + len(words[i]) - at - 1
+                ids, length, log_p = drawn[id_at : ends[upto]], lengths[word_at:upto], logs[word_at:upto]
+                word_at, id_at = upto, ends[upto]
+                if parent:
+                    other, other_p = self.draw_other(words[i][at], barred, rngs[i])
+                    ids = np.concatenate([parent[0][: parent[1][:at].sum()], np.array(other, np.int32), ids])
+                    length = np.concatenate([parent[1][:at], [len(other)], length])
+                    log_p = np.concatenate([parent[2][:at], [other_p], log_p])
+                one = ids, length, log_p
+                out[i].append(one)
+                # What is left of the set, split at the first word that differs from this sample.
+                at = max(at, 0)
+                free = -np.expm1(log_p[at:])
+                free[0] -= sum(map(math.exp, barred.values()))
+                split = np.flatnonzero(free > USED_UP)
+                # Gumbel noise on the mass of each part, given that it stays below the bound of the whole.
+                mass = (np.cumsum(log_p) - log_p)[at:][split] + np.log(free[split])
+                noise = -np.log1p(-_uniform(text_seeds[i : i + 1], turn, split))
+                values = np.log(np.exp(np.minimum(700.0, mass + bound)) + noise) - mass
+                for k in np.argsort(values, kind="stable")[: count - turn].tolist():
+                    word = at + int(split[k])
+                    start_id = int(length[:word].sum())
+                    way = tuple(ids[start_id : start_id + int(length[word])].tolist())
+                    taken = (barred if word == at else {}) | {way: float(log_p[word])}
+                    heapq.heappush(heaps[i], (float(values[k]), turn * count + k + 1, one, word, taken))
+        found = []
+        for text, samples, heap in zip(texts, out, heaps):
+            limit = -heap[0][0] if heap else -math.inf
+            sums = [(ids, float(log_p.sum())) for ids, _, log_p in samples]
+            found.append([(ids, s, log_inclusion(s - limit)) for ids, s in sums] if text else [(np.empty(0, np.int32), 0.0, 0.0)])
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -148,13 +228,13 @@ def sample_segmentations(rows: DataFrame, key: list[str], model: bytes, count: i
             for at in range(0, whole.num_rows, 500):  # a batch of texts grows by the samples
                 batch = whole.slice(at, 500)
                 keys = list(zip(*(batch.column(k).to_pylist() for k in key)))
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                seeds = [xxhash.xxh3_64_intdigest(repr(k)) for k in keys]
                 source, samples = [], []
-                for i, text in enumerate(batch.column("text").to_pylist()):
-                    for n, (ids, log_p, chance) in enumerate(
-                        segmenter.sample(text or "", count, xxhash.xxh3_64_intdigest(repr(keys[i])))
-                    ):
+                for i, drawn in enumerate(segmenter.sample(texts, count, seeds)):
+                    for n, (ids, log_p, chance) in enumerate(drawn):
                         source.append(i)
-                        samples.append((n, ids, log_p, chance, segmenter.processor.decode(ids) == (text or "") if ids else not text))
+                        samples.append((n, ids, log_p, chance, segmenter.processor.decode(ids.tolist()) == texts[i] if len(ids) else not texts[i]))
                 types = [pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_()]
                 columns = [batch.column(k).take(pa.array(source, pa.int64())) for k in key]
                 columns += [pa.array(c, t) for c, t in zip(zip(*samples), types)]
