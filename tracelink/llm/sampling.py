@@ -32,6 +32,10 @@ SPACE_MARK = "▁"
 FLATTENING = 0.3
 #: Lattices are built anew once those of the words seen have this many edges.
 REMEMBERED_EDGES = 2_000_000
+#: Shares are rounded to this many steps, so that a node's number does not change how they compare.
+SHARE_STEPS = 2.0**30
+#: Bytes of characters without a piece stand as code points from here on, which no valid text has.
+BYTE_MARK = 0xDC00
 #: A share of segmentations this small counts as none left.
 USED_UP = 1e-9
 
@@ -70,10 +74,24 @@ class Segmenter:
         usable = [i for i in range(processor.get_piece_size()) if not (processor.is_control(i) or processor.is_unknown(i))]
         usable.sort(key=lambda i: (-processor.get_score(i), i))
         total = math.log(sum(1 / (rank + 1) for rank in range(len(usable))))
-        self.score = {i: FLATTENING * (-math.log(rank + 1) - total) for rank, i in enumerate(usable)}
-        self.bytes = {processor.id_to_piece(i): i for i in usable if processor.is_byte(i)}
+        self.score = np.zeros(processor.get_piece_size())
+        self.score[usable] = [FLATTENING * (-math.log(rank + 1) - total) for rank in range(len(usable))]
         self.pieces = {processor.id_to_piece(i): i for i in usable if not processor.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
+        in_bytes = {chr(BYTE_MARK + int(processor.id_to_piece(i)[1:-1], 16)): i for i in usable if processor.is_byte(i)}
+        if len(in_bytes) < 256:
+            raise ValueError("the model has no pieces for single bytes, so some characters cannot be written")
+        # A prefix tree over the pieces: (node, character) leads to the next node, and a node may complete a piece.
+        tree: dict[int, int] = {}
+        ends = {}
+        for piece, i in (self.pieces | in_bytes).items():
+            node = 0
+            for c in piece:
+                node = tree.setdefault(node << 21 | ord(c), len(tree) + 1)
+            ends[node] = i
+        steps = np.array(sorted(tree.items()), np.int64)
+        self.tree_key, self.tree_next = steps[:, 0].copy(), steps[:, 1].copy()
+        self.tree_piece = np.full(len(tree) + 1, -1)
+        self.tree_piece[list(ends)] = list(ends.values())
         self.forget()
 
     def forget(self) -> None:
@@ -81,35 +99,52 @@ class Segmenter:
         self.cumulative, self.log_share = array("d"), array("d")
         self.piece, self.target, self.edges_end = array("i"), array("q"), array("q")
 
-    def add_word(self, word: str) -> None:
-        """Append the lattice of ``word``; a character without a piece is spelled in bytes, one node each."""
-        n, base = len(word), len(self.edges_end)
-        ahead, nodes, spelled = [0.0] * (n + 1), [[] for _ in word], []
-        for i in range(n - 1, -1, -1):
-            edges = []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                piece = self.pieces.get(word[i:j])
-                if piece is not None:
-                    edges.append((piece, self.score[piece] + ahead[j], base + j if j < n else -1))
-            if word[i] not in self.pieces:
-                ids, after = [self.bytes[f"<0x{b:02X}>"] for b in word[i].encode()], base + i + 1 if i + 1 < n else -1
-                for piece in ids[:0:-1]:
-                    spelled.append([(piece, 0.0, after)])
-                    after = base + n + len(spelled) - 1
-                edges.append((ids[0], sum(self.score[p] for p in ids) + ahead[i + 1], after))
-            top = max(e[1] for e in edges)
-            ahead[i] = top + math.log(sum(math.exp(e[1] - top) for e in edges))
-            nodes[i] = [(piece, s - ahead[i], after) for piece, s, after in edges]
-        for node, edges in enumerate(nodes + spelled, base):
-            share = 0.0
-            for piece, s, after in edges:
-                share += math.exp(s)
-                self.cumulative.append(node + min(share, 1.0))
-                self.log_share.append(s)
-                self.piece.append(piece)
-                self.target.append(after)
-            self.edges_end.append(len(self.piece))
-        self.first_node[word] = base
+    def add_words(self, words: list[str]) -> None:
+        """Append the lattices of ``words``. Characters without a piece of their own are spelled in bytes."""
+        if not words:
+            return
+        unknown = {ord(c): "".join(chr(BYTE_MARK + b) for b in c.encode()) for c in set("".join(words)).difference(self.pieces)}
+        spelled = [w.translate(unknown) for w in words] if unknown else words
+        codes = np.frombuffer("\0".join([*spelled, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        start, piece, end = self._edges(codes)
+        breaks = np.flatnonzero(codes == 0)
+        to_go = np.repeat(breaks, np.diff(breaks, prepend=-1)) - np.arange(len(codes))
+        # The mass of all ways from a place to the end of its word, from the last characters backwards.
+        ahead, log_share = np.zeros(len(codes)), np.zeros(len(start))
+        order = np.argsort(to_go[start], kind="stable")
+        for edges in np.split(order, np.flatnonzero(np.diff(to_go[start][order])) + 1):
+            at, mass = start[edges], self.score[piece[edges]] + ahead[end[edges]]
+            first = np.flatnonzero(np.diff(at, prepend=-1))
+            ahead[at[first]] = np.logaddexp.reduceat(mass, first)
+            log_share[edges] = mass - ahead[at]
+        count = np.bincount(start, minlength=len(codes))
+        running, rank = np.exp(log_share), np.arange(len(start)) - (np.cumsum(count) - count)[start]
+        for r in range(1, rank.max() + 1):
+            later = np.flatnonzero(rank == r)
+            running[later] += running[later - 1]
+        base = len(self.edges_end)
+        ends = len(self.piece) + np.cumsum(count)
+        self.cumulative.frombytes((base + start + np.minimum(np.round(running * SHARE_STEPS) / SHARE_STEPS, 1.0)).tobytes())
+        self.log_share.frombytes(log_share.tobytes())
+        self.piece.frombytes(piece.astype(np.int32).tobytes())
+        self.target.frombytes(np.where(codes[end] == 0, -1, base + end).tobytes())
+        self.edges_end.frombytes(ends.tobytes())
+        self.first_node.update(zip(words, (base + np.append(0, breaks[:-1] + 1)).tolist()))
+
+    def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, piece and end of every piece in ``codes``, where 0 ends a word; in the order of starts, then ends."""
+        at, found, depth = np.flatnonzero(codes), [], 0
+        node = np.zeros(len(at), np.int64)
+        while len(at):
+            key = node << 21 | codes[at + depth]
+            step = np.minimum(np.searchsorted(self.tree_key, key), len(self.tree_key) - 1)
+            alive = self.tree_key[step] == key
+            at, node, depth = at[alive], self.tree_next[step[alive]], depth + 1
+            piece = self.tree_piece[node]
+            found.append(np.stack([at, piece, at + depth])[:, piece >= 0])
+        start, piece, end = np.concatenate(found, axis=1)
+        order = np.argsort(start, kind="stable")
+        return start[order], piece[order], end[order]
 
     def draw(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A segmentation of each word by its probability: all ids in order, ids per word, log-probability per word."""
@@ -119,7 +154,8 @@ class Segmenter:
         log_p, active, step = np.zeros(len(nodes)), np.arange(len(nodes)), 0
         words, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         while len(active):
-            edge = np.searchsorted(cumulative, nodes + _uniform(seeds[active], step), side="right")
+            at = np.floor(_uniform(seeds[active], step) * SHARE_STEPS) / SHARE_STEPS
+            edge = np.searchsorted(cumulative, nodes + at, side="right")
             edge = np.minimum(edge, end[nodes] - 1)
             words.append(active)
             ids.append(piece[edge])
@@ -153,8 +189,7 @@ class Segmenter:
         if len(self.piece) > REMEMBERED_EDGES:
             self.forget()
         words = [re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + t.replace(" ", SPACE_MARK)) if t else [] for t in texts]
-        for word in {w for found in words for w in found}.difference(self.first_node):
-            self.add_word(word)
+        self.add_words(list({w for found in words for w in found}.difference(self.first_node)))
         sizes = np.array([len(w) for w in words], np.int64)
         nodes = np.fromiter((self.first_node[w] for found in words for w in found), np.int64, sizes.sum())
         owner = np.repeat(np.arange(len(texts)), sizes)
