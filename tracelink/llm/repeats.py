@@ -196,7 +196,8 @@ def repeated_ranges(rows: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
     ``repeat``, and the bodies of all rows that may have one.
     """
     found = saved(_anchor_table(rows.where(F.length("body") >= length).select("key", "body"), length), "anchors")
-    repeated = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # The small side of each join is written first: then Spark can split a very common anchor over several tasks.
+    repeated = saved(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
     found = saved(found.join(repeated, "gram", "left_semi"), "repeated-anchors")
     bodies = saved(rows.select("key", "body").join(found.select("key").distinct(), "key", "left_semi"), "repeating-texts")
     kinds = found.groupBy("gram", "around").agg(
@@ -210,7 +211,7 @@ def repeated_ranges(rows: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
     reaches = saved(_reaches(_surroundings(bodies.join(wanted, "key").select("body", "wanted")), length), "repeats")
     reaches = reaches.groupBy("gram", "around").agg(F.max("before").alias("to_left"), F.max("after").alias("to_right"))
     same = kinds.where("n > 1").select("gram", "around", F.lit(True).alias("same"))
-    reaches = reaches.join(same, ["gram", "around"], "full")
+    reaches = saved(reaches.join(same, ["gram", "around"], "full"), "reaches")
     # Where all surroundings are equal to others, all of their text repeats.
     left = F.when(F.col("same"), F.col("before")).otherwise(F.col("to_left"))
     right = F.when(F.col("same"), F.col("after")).otherwise(F.col("to_right"))
