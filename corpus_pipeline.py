@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.llm.exact import exact_duplicates
@@ -13,23 +13,45 @@ from tracelink.llm.repeats import cut_repeats
 from tracelink.llm.tables import corpus_table, file_bytes, saved
 
 
+def _text_digest() -> Column:
+    return F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text are not in ``dropped`` (doc_id, text_sha256); no doc_id equals no doc_id."""
+    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_sha256") == F.col("gone_text"))
+    return docs.withColumn("text_sha256", _text_digest()).join(gone, same, "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_documents(docs, corpus_table(spark, data_dir, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select("doc_id", "text", _text_digest().alias("text_sha256"))
+    scores = score_documents(rows, corpus_table(spark, data_dir, "labels"), also=["text_sha256"])
+    return _without(docs, scores.where("predicted = 0")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id", "text_sha256").distinct()
-    digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
-    return docs.withColumn("text_sha256", digest).join(dropped, ["doc_id", "text_sha256"], "left_anti").select(docs.columns)
+    """Keep one row of each group of equal texts, also where a row is repeated in full."""
+    kept = _without(docs, exact_duplicates(docs).where("NOT kept"))
+    return kept.dropDuplicates(["text_sha256"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_components(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Rows without doc_id, and rows that share one, are told apart by a hash of
+    their text. It is larger than any usual doc_id, so rows with their own
+    doc_id stay rather than these.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL")
+    # Written first, so that Spark knows how small it is and need not move the texts for this join.
+    shared = saved(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    own = F.when(F.col("doc_id").isNull() | F.col("shared"), by_text).otherwise(F.col("doc_id"))
+    rows = docs.join(shared, "doc_id", "left").withColumn("row_id", own)
+    dropped = near_components(rows.select(F.col("row_id").alias("doc_id"), "text")).where("NOT kept")
+    return rows.join(dropped.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,14 +1,43 @@
 """The corpus pipeline on a small table folder."""
 
 import os
+import random
 
 import pytest
 
 import corpus_pipeline
+from tests.llm.corpus import DOC
 
-pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 
+def made_up(seed, words=120):
+    """Invented text of some 900 bytes."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(words))
 
+
+def test_long_texts_survive_repeated_rows_and_copies_without_id(spark, sf_small):
+    a, b, c, d, e = map(made_up, range(5))
+    rows = [(1, a), (1, a), (1, a), (None, b), (2, b), (None, c), (None, c), (3, e), (4, None), (None, "")]
+    rows += [(3, d), (5, d + " end"), (None, d + " END")]
+    docs = spark.createDataFrame(rows, DOC)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, sf_small), "stage")
+    got = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=str)
+    # Of the near copies, the one that has a doc_id of its own stays.
+    assert got == sorted([(1, a), (2, b), (None, c), (5, d + " end"), (3, e), (4, "")], key=str)
+
+
+def test_rejected_rows_go_alone(spark, sf_small, monkeypatch):
+    def scores(docs, labels, also):
+        return docs.selectExpr("doc_id", "int(coalesce(text, '') NOT LIKE 'bad%') AS predicted", *also)
+
+    monkeypatch.setattr(corpus_pipeline, "score_documents", scores)
+    rows = [(1, "good"), (1, "bad"), (None, "bad too"), (None, "good too"), (2, None)]
+    docs = corpus_pipeline.keep_good(spark, spark.createDataFrame(rows, DOC), sf_small)
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, "good"), (None, "good too"), (2, None)], key=str)
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 def test_every_stage_takes_effect(spark, sf_small):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     columns, rows = docs.columns, [docs.count()]

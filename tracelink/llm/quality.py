@@ -10,7 +10,7 @@ whole batch of documents at once.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -142,19 +142,20 @@ def train_trees(
     return Trees(statistic, threshold, value, base)
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and its text statistics, in the order of STATISTICS."""
+def document_statistics(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``also`` and the text statistics, in the order of STATISTICS."""
+    names = ["doc_id", *also]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_statistics(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"]
+                [*(batch.column(c) for c in names), pa.array(rows, pa.list_(pa.float64()))], [*names, "statistics"]
             )
 
-    rows = docs.select("doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, statistics array<double>")
+    rows = docs.select(*names, "text")
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names)
+    return rows.mapInArrow(run, f"{kinds}, statistics array<double>")
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -163,16 +164,20 @@ def is_held_out(doc_id: str = "doc_id"):
 
 
 def score_documents(
-    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, keep_score: float = KEEP_SCORE
+    docs: DataFrame,
+    labels: DataFrame,
+    training_rows: int = TRAINING_ROWS,
+    keep_score: float = KEEP_SCORE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """doc_id, held_out, score and predicted for each row of ``docs`` (doc_id, text).
+    """doc_id, held_out, score, predicted and the columns ``also`` for each row of ``docs`` (doc_id, text).
 
     ``labels`` has doc_id and quality (1: good). At most ``training_rows``
     labelled documents are learnt from, chosen by a hash of their ID; held-out
     documents and rows without a label never are. A null text is scored as an
     empty one, and rows without doc_id are scored but not held out.
     """
-    found = saved(document_statistics(docs), "text-statistics")
+    found = saved(document_statistics(docs, also), "text-statistics")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = (
         found.join(known, "doc_id")
@@ -190,13 +195,20 @@ def score_documents(
             values = batch.column("statistics").flatten().to_numpy().reshape(-1, len(STATISTICS))
             score = trees.score(values)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(score), pa.array((score >= keep_score).astype(np.int32))],
-                ["doc_id", "held_out", "score", "predicted"],
+                [
+                    batch.column("doc_id"),
+                    batch.column("held_out"),
+                    pa.array(score),
+                    pa.array((score >= keep_score).astype(np.int32)),
+                    *(batch.column(c) for c in also),
+                ],
+                ["doc_id", "held_out", "score", "predicted", *also],
             )
 
     kind = found.schema["doc_id"].dataType.simpleString()
+    more = "".join(f", {c} {found.schema[c].dataType.simpleString()}" for c in also)
     return found.withColumn("held_out", is_held_out()).mapInArrow(
-        run, f"doc_id {kind}, held_out boolean, score double, predicted int"
+        run, f"doc_id {kind}, held_out boolean, score double, predicted int{more}"
     )
 
 
