@@ -1,16 +1,27 @@
-"""Fingerprints against sets of paragraphs."""
+"""Fingerprints against sets of word runs."""
 
 import hashlib
 import re
 
+import xxhash
+
 from tests.llm.corpus import DOC, odd_rows
 from tracelink.llm import fingerprints
 from tracelink.llm.fingerprints import fingerprint_documents
 
 
-def paragraphs(text):
-    lines = [re.split(r"(?<=[.!?])\s", p) if len(p) > 600 else [p] for p in text.split("\n")]
-    return {p for line in lines for p in line}
+def parts(text):
+    found = set()
+    for sentence in re.split(fingerprints.SENTENCE_END, text, flags=re.ASCII):
+        run = []
+        for word in re.findall(fingerprints.WORD, sentence, re.ASCII) or [""]:
+            run.append(word)
+            if len(run) == 32 or xxhash.xxh64_intdigest(word.encode(), 42) % 8 == 0:
+                found.add(tuple(run))
+                run = []
+        if run:
+            found.add(tuple(run))
+    return found
 
 
 def check(spark, rows):
@@ -25,14 +36,14 @@ def check(spark, rows):
         r = got[doc_id]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         for other, likeness in ((edited, r.near_edited), (following, r.near_next)):
-            a, b = paragraphs(text), paragraphs(other)
+            a, b = parts(text), parts(other)
             assert abs(likeness - len(a & b) / len(a | b)) < 1e-9
-        known = by_text.setdefault(frozenset(paragraphs(text)), r.fingerprint)
+        known = by_text.setdefault(frozenset(parts(text)), r.fingerprint)
         assert known == r.fingerprint
     assert len(set(by_text.values())) == len(by_text)
 
 
-def test_likeness_is_that_of_the_paragraph_sets(spark, monkeypatch):
+def test_likeness_is_that_of_the_part_sets(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 9)
     rows = [(3 * i, t) for i, (_, t) in enumerate(odd_rows())]
     rows += [(1000 + i, "\n".join(f"line {j * j % (i + 7)}. And more" for j in range(i * 5))) for i in range(12)]
@@ -48,3 +59,10 @@ def test_one_document_and_none(spark):
 def test_rows_without_or_with_equal_ids(spark):
     rows = [(None, "a"), (None, "a"), (4, "b\nc"), (4, "b\nc"), (4, None)]
     assert fingerprint_documents(spark.createDataFrame(rows, DOC)).count() == 5
+
+
+def test_a_single_paragraph_is_like_its_edited_text(spark):
+    words = [f"word{i * i % 97}" for i in range(240)]
+    rows = [(1, " ".join(words[:60])), (2, " ".join(words[60:])), (3, "長い文章" * 5 + "".join(map(chr, range(0x4E00, 0x4F00)))), (4, "".join(words))]
+    for r in fingerprint_documents(spark.createDataFrame(rows, DOC)).collect():
+        assert r.near_edited > 0, r.doc_id

@@ -1,11 +1,16 @@
 """Document fingerprints as invertible Bloom lookup sketches.
 
-A fingerprint is a small table of cells. Each paragraph digest is added to
+A text is cut into lines, these into sentences, and these into short runs of
+words that end where a hash of a word says so. An edit thus changes the parts
+near it only, in texts of any length.
+
+A fingerprint is a small table of cells. Each part's digest is added to
 three cells, which hold a count and the XOR of the digests and of their check
-values. Subtracting two fingerprints cancels the paragraphs that both texts
+values. Subtracting two fingerprints cancels the parts that both texts
 have. A cell left with a single digest gives it away; taking that digest out
-of its other cells uncovers more, until all differing paragraphs are known.
-When a table is too small for the difference, a larger one is tried.
+of its other cells uncovers more, until all differing parts are known.
+The parts of a table that is too small for the difference are tried again in
+others.
 
 Everything is a column expression on one row per document.
 """
@@ -19,7 +24,13 @@ from tracelink.llm.tables import corpus_table, saved
 
 CELLS = 30
 DIGESTS_PER_TABLE = 16
-LONG_PARAGRAPH = 600
+SENTENCE_END = r"\n|(?<=[.!?])\s"
+#: Scripts written without spaces count each character as a word, and very long words are cut.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff"
+WORD = rf"[{_UNSPACED}]\s*|[^\s{_UNSPACED}]{{1,32}}\s*|\s+"
+#: One word in WORDS_PER_RUN ends a run; without one, a run ends after MOST_WORDS.
+WORDS_PER_RUN = 8
+MOST_WORDS = 32
 DOCUMENTS_PER_RANGE = 4096
 MOST_RANGES = 100_000
 ROWS_PER_TASK = 2000
@@ -30,31 +41,50 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs of a text; long ones are cut at sentence ends."""
-    parts = F.transform(
-        F.split(text, "\n"),
-        lambda p: F.when(F.length(p) > LONG_PARAGRAPH, F.split(p, r"(?<=[.!?])\s")).otherwise(F.array(p)),
+def _run_digests(words: Column) -> Column:
+    """Digests of the runs of an array of words."""
+    last = F.size(words)
+    ends = F.filter(
+        F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(F.xxhash64(F.get(words, i - 1)), F.lit(WORDS_PER_RUN)) == 0)
+    )
+    run = lambda start, end: F.xxhash64(F.slice(words, start, F.least(F.lit(MOST_WORDS), end - start + 1)))
+    return _let(
+        ends,
+        lambda found: F.flatten(
+            F.transform(
+                found,
+                lambda end, i: F.transform(
+                    F.sequence(F.coalesce(F.get(found, i - 1), F.lit(0)) + 1, end, F.lit(MOST_WORDS)), lambda start: run(start, end)
+                ),
+            )
+        ),
     )
-    return F.array_distinct(F.transform(F.flatten(parts), lambda p: F.xxhash64(p)))
+
+
+def part_digests(text: Column) -> Column:
+    """Distinct digests of the word runs of a text; an empty line is one empty run."""
+    words = lambda sentence: F.when(sentence == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(sentence, F.lit(WORD), F.lit(0)))
+    runs = F.transform(F.split(text, SENTENCE_END), lambda sentence: _let(words(sentence), _run_digests))
+    return F.array_distinct(F.flatten(runs))
 
 
 def _cells_of(digest: Column, salt: int) -> Column:
-    """The three cells of a digest, one in each third of a table."""
+    """The three cells of a digest, one in each third of a table, as bits of a number."""
     third = CELLS // 3
-    return F.array(*[F.pmod(F.xxhash64(digest, F.lit(salt), F.lit(h)), F.lit(third)) + h * third for h in range(3)])
+    place = lambda h: F.pmod(F.xxhash64(digest, F.lit(salt), F.lit(h)), F.lit(third)).cast("int") + h * third
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place(h)) for h in range(3)]
+    return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
-def _table(digests: Column, salt: int) -> Column:
+def _table(items: Column) -> Column:
     """The cells (count, digests, checks) of one table."""
-    items = F.transform(digests, lambda d: F.struct(d.alias("d"), F.xxhash64(d).alias("c"), _cells_of(d, salt).alias("at")))
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
     return _let(
         items,
         lambda found: F.transform(
             F.sequence(F.lit(0), F.lit(CELLS - 1)),
             lambda cell: F.aggregate(
-                F.filter(found, lambda i: F.array_contains(i["at"], cell.cast("long"))),
+                F.filter(found, lambda i: F.getbit(i["at"], cell) == 1),
                 empty,
                 lambda s, i: F.struct(
                     (s["n"] + 1).alias("n"), s["d"].bitwiseXOR(i["d"]).alias("d"), s["c"].bitwiseXOR(i["c"]).alias("c")
@@ -64,12 +94,23 @@ def _table(digests: Column, salt: int) -> Column:
     )
 
 
+def _table_of(digest: Column, tables: Column, salt: int) -> Column:
+    return F.pmod(F.xxhash64(digest, F.lit(salt)), tables.cast("long"))
+
+
 def sketch(digests: Column, tables: Column, salt: int = 0) -> Column:
     """``tables`` tables of cells; a digest belongs to one table by its hash."""
-    return F.transform(
-        F.sequence(F.lit(0).cast("long"), tables.cast("long") - 1),
-        lambda t: _table(F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(salt)), tables.cast("long")) == t), salt),
+    items = F.transform(
+        digests,
+        lambda d: F.struct(
+            d.alias("d"),
+            F.xxhash64(d).alias("c"),
+            _cells_of(d, salt).alias("at"),
+            _table_of(d, tables, salt).alias("table"),
+        ),
     )
+    numbers = F.sequence(F.lit(0).cast("long"), tables.cast("long") - 1)
+    return _let(items, lambda found: F.transform(numbers, lambda t: _table(F.filter(found, lambda i: i["table"] == t))))
 
 
 def _subtract(a: Column, b: Column) -> Column:
@@ -91,7 +132,7 @@ def _peeled(table: Column, salt: int) -> Column:
                 lambda at: F.transform(
                     state["cells"],
                     lambda c, i: F.when(
-                        F.array_contains(at, i.cast("long")),
+                        F.getbit(at, i) == 1,
                         F.struct(
                             (c["n"] - one["n"]).alias("n"),
                             c["d"].bitwiseXOR(one["d"]).alias("d"),
@@ -113,10 +154,23 @@ def _peeled(table: Column, salt: int) -> Column:
     )
 
 
-def differing_digests(a: Column, b: Column, tables: Column, salt: int = 0) -> Column:
-    """The digests that only one of two digest arrays has, from their sketches; null if a table was too small."""
-    left = F.transform(_subtract(sketch(a, tables, salt), sketch(b, tables, salt)), lambda t: _peeled(t, salt))
-    return _let(left, lambda x: F.when(F.forall(x, lambda d: d.isNotNull()), F.flatten(x)))
+def difference(a: Column, b: Column, tables: Column, salt: int = 0) -> Column:
+    """How many digests only one of two arrays has, from their sketches.
+
+    A struct of the number ``apart`` found, and of the digests ``a`` and ``b``
+    in tables that were too small.
+    """
+    peeled = F.transform(_subtract(sketch(a, tables, salt), sketch(b, tables, salt)), lambda t: F.size(_peeled(t, salt)))
+
+    def result(sizes: Column) -> Column:
+        known = lambda d: F.get(sizes, _table_of(d, tables, salt).cast("int")) >= 0
+        return F.struct(
+            F.aggregate(sizes, F.lit(0), lambda s, n: s + F.greatest(n, F.lit(0))).alias("apart"),
+            F.filter(a, lambda d: ~known(d)).alias("a"),
+            F.filter(b, lambda d: ~known(d)).alias("b"),
+        )
+
+    return _let(F.transform(peeled, lambda n: F.coalesce(n, F.lit(-1))), result)
 
 
 def _tables_for(count: Column) -> Column:
@@ -124,7 +178,7 @@ def _tables_for(count: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The sketch of a text at the size that its paragraphs need, as text: all counts, then all digests."""
+    """The sketch of a text at the size that its parts need, as text: all counts, then all digests."""
     return _let(
         F.flatten(sketch(digests, _tables_for(F.size(digests)))),
         lambda cells: F.concat_ws(
@@ -133,13 +187,6 @@ def fingerprint(digests: Column) -> Column:
     )
 
 
-def likeness(a: Column, b: Column, expected: Column, attempt: int) -> Column:
-    """Shared over distinct digests of two arrays, in tables for an ``expected`` difference doubled per attempt."""
-    total = F.size(a) + F.size(b)
-    apart = differing_digests(a, b, _tables_for(expected) * 2**attempt, attempt)
-    return _let(apart, lambda x: F.when(x.isNotNull(), (total - F.size(x)) / (total + F.size(x))))
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next``: the text of the next document by descending doc_id; the last one is followed by the first.
 
@@ -173,9 +220,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text and of its edited text, and how alike they are to it and to the next text.
 
     The edited text has its last third replaced by as much of the next text.
-    Likeness is the number of shared paragraphs over the number of distinct
-    ones, from the difference that the fingerprints give. A null text counts
-    as empty, which is one empty paragraph. A single document follows itself.
+    Likeness is the number of shared parts over the number of distinct ones,
+    from the difference that the fingerprints give. A null text counts as
+    empty, which is one empty part. A single document follows itself.
     """
     rows = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     size = F.char_length("text")
@@ -186,32 +233,41 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        *(paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next")),
+        *(part_digests(F.col(c)).alias(c) for c in ("text", "edited", "next")),
     )
-    todo, done, attempt = saved(rows, "paragraph-digests"), None, 0
+    todo, done, attempt = saved(rows, "part-digests"), None, 0
+    size = lambda c: F.size(F.col(c))
     while (count := todo.count()) or done is None:
         # The table is small but takes long to work on, so it is cut by rows and not by bytes.
         todo = todo.repartition(min(MOST_RANGES, count // ROWS_PER_TASK + 1))
-        size = lambda c: F.size(F.col(c))
-        alike = {
-            "near_edited": likeness(F.col("text"), F.col("edited"), size("text"), attempt),
-            "near_next": likeness(F.col("text"), F.col("next"), size("text") + size("next"), attempt),
-        }
-        if attempt:
-            alike = {k: F.coalesce(F.col(k), v) for k, v in alike.items()}
-        tried = saved(todo.withColumns(alike), "likeness")
-        failed = F.col("near_edited").isNull() | F.col("near_next").isNull()
-        decoded = tried.where(~failed)
+        found = {}
+        for other in ("edited", "next"):
+            if attempt:
+                a, b = f"to_{other}.a", f"to_{other}.b"
+                more = difference(F.col(a), F.col(b), _tables_for(2 * (size(a) + size(b))), attempt)
+                before = F.col(f"to_{other}.apart")
+                found[f"to_{other}"] = _let(more, lambda m: F.struct((before + m["apart"]).alias("apart"), m["a"].alias("a"), m["b"].alias("b")))
+            else:
+                expected = size("text") + (size("next") if other == "next" else 0)
+                found[f"to_{other}"] = difference(F.col("text"), F.col(other), _tables_for(expected), attempt)
+        tried = saved(todo.withColumns(found), "differences")
+        left = sum(size(f"to_{other}.{side}") for other in ("edited", "next") for side in "ab")
+        decoded = tried.where(left == 0)
         done = decoded if done is None else done.unionByName(decoded)
-        todo, attempt = tried.where(failed), attempt + 1
+        todo, attempt = tried.where(left > 0), attempt + 1
+
+    def likeness(other: str) -> Column:
+        total, apart = size("text") + size(other), F.col(f"to_{other}.apart")
+        return ((total - apart) / (total + apart)).alias(f"near_{other}")
+
     return done.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint(F.col("text")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
+        likeness("edited"),
+        likeness("next"),
     )
 
 
