@@ -52,7 +52,10 @@ def test_link_stream_restart_and_replay(spark, sf_mid, tmp_dir):
                            index_seed=os.path.join(sf_mid, "trace_index.parquet"))
     ck = os.path.join(root, "ck")
     # First run sees one file, then stops; the second run resumes from the checkpoint.
-    q = start_link_stream(spark, trace_stream(spark, src + "/part1"), state, ck, available_now=True, as_of=DEFAULT_AS_OF)
+    seen = os.path.join(tmp_dir, "seen")
+    spark.read.parquet(src + "/part1").coalesce(1).write.parquet(seen + "/part1")
+    stream = lambda: trace_stream(spark, seen + "/*", max_files_per_trigger=1)
+    q = start_link_stream(spark, stream(), state, ck, available_now=True, as_of=DEFAULT_AS_OF)
     q.awaitTermination()
     streamed_once = rows_of(state.feedback.read())
     # Replaying batch 0 by hand rewrites the same folders and changes nothing.
@@ -64,13 +67,14 @@ def test_link_stream_restart_and_replay(spark, sf_mid, tmp_dir):
     by_hand.apply(spark.read.parquet(src + "/part1"), run=0, batch_id=0, as_of=DEFAULT_AS_OF)
     by_hand.apply(spark.read.parquet(src + "/part2"), run=0, batch_id=1, as_of=DEFAULT_AS_OF)
 
-    q = start_link_stream(spark, trace_stream(spark, src + "/*", max_files_per_trigger=1), state,
-                          os.path.join(root, "ck2"), available_now=True, as_of=DEFAULT_AS_OF)
+    # The same checkpoint reads only the file that came since.
+    spark.read.parquet(src + "/part2").coalesce(1).write.parquet(seen + "/part2")
+    q = start_link_stream(spark, stream(), state, ck, available_now=True, as_of=DEFAULT_AS_OF)
     q.awaitTermination()
-    # A new checkpoint replays both files under a new run number; links are final, so nothing changes twice.
     assert rows_of(state.feedback.read()) == rows_of(by_hand.feedback.read())
-    metrics = state.metrics().collect()
-    assert all(m.status == "succeeded" for m in metrics) and len(metrics) == 3
+    assert rows_of(state.index.read()) == rows_of(by_hand.index.read())
+    metrics = sorted(state.metrics().collect(), key=lambda m: m.batch_id)
+    assert [(m.run, m.batch_id, m.status) for m in metrics] == [(0, 0, "succeeded"), (0, 1, "succeeded")]
 
 
 def test_linked_rows_never_change(spark, sf_mid, tmp_dir):

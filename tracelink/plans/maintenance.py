@@ -25,7 +25,7 @@ from tracelink.operators.intake import purge_condition
 from tracelink.schemas import FEEDBACK_COLUMNS
 from tracelink.session import materialize, scratch_path
 from tracelink.sources import fs
-from tracelink.sources.store import FeedbackStore, IndexStore, batch_tag, tag_order, unused_run
+from tracelink.sources.store import FeedbackStore, IndexStore, tag_order, unused_run
 from tracelink.sources.tables import TableSet
 
 STEP_NAMES = ["merge_index", "relink_by_trace", "relink_by_tracking", "reconcile_by_trace", "reconcile_by_tracking"]
@@ -130,7 +130,7 @@ def index_upsert(spark: SparkSession, data_dir: str, store_root: str | None = No
     store.create_if_absent()
     batch = T.dedupe_batch(T.normalize_traces(tables.traces()))
     run = store.next_run()
-    store.write_delta(batch, batch_tag(run, 0), tag_order(run, 0))
+    store.write_delta(batch, store.job_tag(run), tag_order(run, 0))
     return store.read()
 
 
@@ -185,7 +185,7 @@ def reconcile_sweep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     store = _feedback_store(spark, tables, store_root, "feedback")
     run = store.next_run()
     updates = reconcile_steps(store.unlinked(), tables.trace_index(), as_of, bounds)
-    store.write_links(updates, batch_tag(run, 0), tag_order(run, 0))
+    store.write_links(updates, store.job_tag(run), tag_order(run, 0))
     return store.read()
 
 
@@ -205,7 +205,7 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime =
         passes += 1
         if updates.isEmpty():
             break
-        store.write_links(updates, batch_tag(run, passes), tag_order(run, passes))
+        store.write_links(updates, store.job_tag(run, passes), tag_order(run, passes))
     fs.write_text(spark, os.path.join(store.root, f"_passes_{time.time_ns():020d}"), str(passes))
     return store.read()
 
@@ -222,7 +222,7 @@ def link_microbatch(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     root = store_root or scratch_path(spark, "link_state")
     state = LinkState.open(spark, root, feedback_seed=tables.path("feedback"), index_seed=tables.path("trace_index"))
     run = unused_run(spark, state.feedback.root, state.index.root)
-    state.apply(tables.traces(), run=run, batch_id=0, as_of=as_of, bounds=bounds)
+    state.apply(tables.traces(), run=run, batch_id=0, as_of=as_of, bounds=bounds, tag=state.feedback.job_tag(run))
     return state.feedback.read()
 
 

@@ -10,7 +10,7 @@ from tracelink.functions.parse import json_object, parse_payloads, trace_time
 from tracelink.operators import intake
 from tracelink.operators.link import link_as_seen, link_cascade
 from tracelink.session import materialize, scratch_path
-from tracelink.sources.store import FeedbackStore, batch_tag
+from tracelink.sources.store import FeedbackStore
 from tracelink.sources.tables import TableSet, spread
 
 # ID formats of the deployment these jobs serve (Java regular expressions).
@@ -137,24 +137,31 @@ def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.duplicate_receipts(_valid(spark, data_dir, reused=True), stored)
 
 
+def insert_new(requests: DataFrame, store: FeedbackStore, index: DataFrame) -> DataFrame:
+    """Append the valid payloads of ``requests`` that ``store`` does not hold, with their links.
+
+    Returns feedback_id, payload_hash, request_seq, ingested_at of the rows
+    written. Other jobs may write to the store at the same time.
+    """
+    tag = store.job_tag()
+    parsed = materialize(parse_payloads(spread(requests), keep=REQUEST_CONTEXT))
+    valid = materialize(intake.valid_fingerprinted(parsed))
+    fresh = materialize(intake.new_records(valid, store.rows()))
+    path = store.append_rows(intake.feedback_records(link_cascade(fresh, index)), tag)
+    written = requests.sparkSession.read.parquet(path)
+    seq = fresh.select("payload_hash", "request_seq")
+    return written.join(seq, "payload_hash").select("feedback_id", "payload_hash", "request_seq", "ingested_at")
+
+
 def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Insert-once: append valid payloads whose hash is not stored yet, first submission wins.
 
-    New rows are linked through the trace index and appended to a
-    ``FeedbackStore`` seeded with the stored table (created if absent).
-    Returns feedback_id, payload_hash, request_seq, ingested_at of the rows
-    written.
+    The store is seeded with the folder's feedback table and created if absent.
     """
     tables = TableSet(spark, data_dir)
     store = FeedbackStore(spark, store_root or scratch_path(spark, "feedback"), seed=tables.path("feedback"))
     store.create_if_absent()
-    fresh = materialize(intake.new_records(_valid(spark, data_dir, reused=True), store.rows()))
-    linked = link_cascade(fresh, tables.trace_index())
-    records = intake.feedback_records(linked)
-    path = store.append_rows(records, batch_tag(store.next_run(), 0))
-    written = spark.read.parquet(path)
-    seq = fresh.select("payload_hash", "request_seq")
-    return written.join(seq, "payload_hash").select("feedback_id", "payload_hash", "request_seq", "ingested_at")
+    return insert_new(tables.requests(), store, tables.trace_index())
 
 
 def throttle_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,15 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df):
+    """Write ``df`` as Parquet below the checkpoint folder and continue from the files.
+
+    Unlike after ``materialize``, Spark plans later joins by the real size. A
+    checkpoint keeps the estimate of the plan it replaces, which multiplies
+    with every join and grows out of bounds in a loop.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +45,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create a marker file; false if somebody else has it."""
+    token = uuid.uuid4().hex
+    if not exists(spark, path):
+        try:
+            write_text(spark, path, token)
+        except Py4JJavaError:
+            if not exists(spark, path):
+                raise
+    return read_text(spark, path) == token
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs = _fs(spark, path)
     p = _path(spark, path)

@@ -18,6 +18,10 @@ commits a new attempt of the same tag instead of adding a copy, and nothing
 is overwritten or deleted. Reads can exclude the tag being (re)written.
 Tags sort by (run, batch).
 
+Several jobs may write at the same time. Each job run has a tag of its own, so
+none hides the rows of another. Jobs that run side by side can store the same
+payload; readers then keep the row received first.
+
 A purge or compaction writes the whole current state into the next
 ``snapshot=<n>`` folder and only then marks it committed; readers use the
 newest committed snapshot, so older data is no longer readable through the
@@ -84,6 +88,12 @@ def tag_order(run: int, batch_id: int) -> int:
     return run * 10**12 + batch_id
 
 
+def _writer(tag: str) -> str:
+    """The job run or stream that wrote a tag: the tag without its batch number."""
+    run, _, rest = tag.partition("-b")
+    return run + rest[12:]
+
+
 @dataclass
 class _Versioned:
     spark: SparkSession
@@ -101,16 +111,17 @@ class _Versioned:
     def _snap_dir(self, n: int | None = None) -> str:
         return os.path.join(self.root, f"snapshot={self.snapshot() if n is None else n:06d}")
 
-    def _tags(self, kind: str, exclude: str | None) -> list[str]:
+    def _tags(self, kind: str, exclude: str | None) -> dict[str, str]:
+        """The newest committed attempt of every tag."""
         folder = os.path.join(self._snap_dir(), kind)
-        paths = []
-        for t in fs.list_dirs(self.spark, folder):
-            if t == exclude:
-                continue
-            attempt = committed_attempt(self.spark, os.path.join(folder, t))
-            if attempt is not None:
-                paths.append(attempt)
-        return paths
+        found = {t: committed_attempt(self.spark, os.path.join(folder, t)) for t in fs.list_dirs(self.spark, folder) if t != exclude}
+        return {t: path for t, path in found.items() if path is not None}
+
+    def _base(self, kind: str) -> list[str]:
+        """What the appended rows add to: the seed table, or the last snapshot."""
+        if self.snapshot() == 0:
+            return [self.seed] if self.seed else []
+        return [self._tags(kind, None)["base"]]
 
     def _read_many(self, paths: list[str], schema) -> DataFrame:
         if not paths:
@@ -130,22 +141,30 @@ class _Versioned:
         fs.mkdirs(self.spark, self._snap_dir())
 
     def next_run(self) -> int:
-        """The number under which a new job run writes to this store."""
+        """A number above that of every run that has written to this store."""
         return unused_run(self.spark, self.root)
 
+    def job_tag(self, run: int | None = None, batch_id: int = 0) -> str:
+        """A tag that no other job uses, also if both start at the same time."""
+        return f"{batch_tag(self.next_run() if run is None else run, batch_id)}-{uuid.uuid4().hex[:12]}"
+
 
 class FeedbackStore(_Versioned):
     """The feedback table: appended rows plus final link updates."""
 
     def rows(self, exclude_tag: str | None = None) -> DataFrame:
-        paths = self._tags("rows", exclude_tag)
-        if self.snapshot() == 0 and self.seed:
-            paths = [self.seed] + paths
-        return self._read_many(paths, FEEDBACK_SCHEMA)
+        """The rows as they were stored, without link updates."""
+        added = {tag: path for tag, path in self._tags("rows", exclude_tag).items() if tag != "base"}
+        if len(set(map(_writer, added))) < 2:  # one writer looks up what it has stored
+            return self._read_many([*self._base("rows"), *added.values()], FEEDBACK_SCHEMA)
+        # Writers that ran side by side may have stored the same payload.
+        first = F.min(F.struct("ingested_at", F.struct(*FEEDBACK_COLUMNS).alias("row"))).alias("first")
+        new = self._read_many(list(added.values()), FEEDBACK_SCHEMA).groupBy("payload_hash").agg(first).select("first.row.*")
+        return self._read_many(self._base("rows"), FEEDBACK_SCHEMA).unionByName(new)
 
     def links(self, exclude_tag: str | None = None) -> DataFrame:
         schema = "feedback_id string, link_mode string, link_target_trace_id string, link_match_count int, link_reason string, _order long"
-        return self._read_many(self._tags("links", exclude_tag), schema)
+        return self._read_many(list(self._tags("links", exclude_tag).values()), schema)
 
     def read(self, exclude_tag: str | None = None) -> DataFrame:
         """The current feedback table (29 columns)."""
@@ -187,13 +206,10 @@ class IndexStore(_Versioned):
     _DELTA = "trace_id string, tracking_id string, request_time timestamp, arrived_at timestamp, _order long"
 
     def base(self) -> DataFrame:
-        paths = self._tags("rows", None)
-        if self.snapshot() == 0 and self.seed:
-            paths = [self.seed] + paths
-        return self._read_many(paths, INDEX_SCHEMA)
+        return self._read_many(self._base("rows"), INDEX_SCHEMA)
 
     def deltas(self, exclude_tag: str | None = None) -> DataFrame:
-        return self._read_many(self._tags("delta", exclude_tag), self._DELTA)
+        return self._read_many(list(self._tags("delta", exclude_tag).values()), self._DELTA)
 
     def read(self, exclude_tag: str | None = None, by_arrival: bool = False) -> DataFrame:
         """Current index. Later batches win, or with ``by_arrival`` the latest arrival wins."""
