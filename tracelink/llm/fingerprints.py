@@ -1,39 +1,38 @@
 """Document fingerprints as invertible Bloom lookup sketches.
 
-A text is cut into lines, these into sentences, and these into short runs of
-words that end where a hash of a word says so. An edit thus changes the parts
-near it only, in texts of any length.
-
-A fingerprint is a small table of cells. Each part's digest is added to
-three cells, which hold a count and the XOR of the digests and of their check
-values. Subtracting two fingerprints cancels the parts that both texts
-have. A cell left with a single digest gives it away; taking that digest out
-of its other cells uncovers more, until all differing parts are known.
-The parts of a table that is too small for the difference are tried again in
-others.
-
-Everything is a column expression on one row per document.
+A text is cut into parts of some twenty words. Borders depend on the characters
+around them, so an edit changes the parts near it only. The start of a text is
+cut finer, which gives short texts several parts as well.
+
+A fingerprint is a set of small tables; each part belongs to one of them by
+its digest. There the digest is added to three cells, which hold a count and
+the XOR of the digests and of their check values. Subtracting two fingerprints
+cancels the parts that both texts have. A cell left with a single digest gives
+it away; taking that digest out of its other cells uncovers more, until all
+differing parts are known. A table that is too small for its difference is
+made again with twice the cells.
+
+Work grows in proportion to the text: the digests of a text are spread over
+its tables by grouping rows, and each table has a bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelink.llm.tables import corpus_table, saved
-
 CELLS = 30
-DIGESTS_PER_TABLE = 16
-SENTENCE_END = r"\n|(?<=[.!?])\s"
-#: Scripts written without spaces count each character as a word, and very long words are cut.
-_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff"
-WORD = rf"[{_UNSPACED}]\s*|[^\s{_UNSPACED}]{{1,32}}\s*|\s+"
-#: One word in WORDS_PER_RUN ends a run; without one, a run ends after MOST_WORDS.
-WORDS_PER_RUN = 8
-MOST_WORDS = 32
-DOCUMENTS_PER_RANGE = 4096
-MOST_RANGES = 100_000
-ROWS_PER_TASK = 2000
+CHARS_PER_TABLE = 1600
+#: How often a table that is too small is made again.
+ATTEMPTS = 4
+ROUNDS = 12
+#: A third of the characters of scripts without spaces may end a part.
+_ENDS_UNSPACED = r"[฀-ฏក-ត぀-く゠-ク一-埿가-럿]"
+#: A part ends after a line, a sentence, or a word whose last character is one of these.
+PART = (
+    rf"(?s)(?<=\A.{{0,100}}).{{4,16}}?(?:\s|{_ENDS_UNSPACED})"
+    rf"|.{{100,400}}?(?:\n|[a-hA-H0-4.!?]\s|{_ENDS_UNSPACED})|.{{1,400}}"
+)
 
 
 def _let(value: Column, body) -> Column:
@@ -41,236 +40,139 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _run_digests(words: Column) -> Column:
-    """Digests of the runs of an array of words."""
-    last = F.size(words)
-    ends = F.filter(
-        F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(F.xxhash64(F.get(words, i - 1)), F.lit(WORDS_PER_RUN)) == 0)
-    )
-    run = lambda start, end: F.xxhash64(F.slice(words, start, F.least(F.lit(MOST_WORDS), end - start + 1)))
-    return _let(
-        ends,
-        lambda found: F.flatten(
-            F.transform(
-                found,
-                lambda end, i: F.transform(
-                    F.sequence(F.coalesce(F.get(found, i - 1), F.lit(0)) + 1, end, F.lit(MOST_WORDS)), lambda start: run(start, end)
-                ),
-            )
-        ),
-    )
-
-
 def part_digests(text: Column) -> Column:
-    """Distinct digests of the word runs of a text; an empty line is one empty run."""
-    words = lambda sentence: F.when(sentence == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(sentence, F.lit(WORD), F.lit(0)))
-    runs = F.transform(F.split(text, SENTENCE_END), lambda sentence: _let(words(sentence), _run_digests))
-    return F.array_distinct(F.flatten(runs))
+    """Distinct digests of the parts of a text; none for an empty one."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), lambda part: F.xxhash64(part)))
 
 
-def _cells_of(digest: Column, salt: int) -> Column:
+def _cells_of(digest: Column, salt: Column) -> Column:
     """The three cells of a digest, one in each third of a table, as bits of a number."""
     third = CELLS // 3
-    place = lambda h: F.pmod(F.xxhash64(digest, F.lit(salt), F.lit(h)), F.lit(third)).cast("int") + h * third
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place(h)) for h in range(3)]
-    return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
-
-
-def _table(items: Column) -> Column:
-    """The cells (count, digests, checks) of one table."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
-    return _let(
-        items,
-        lambda found: F.transform(
-            F.sequence(F.lit(0), F.lit(CELLS - 1)),
-            lambda cell: F.aggregate(
-                F.filter(found, lambda i: F.getbit(i["at"], cell) == 1),
-                empty,
-                lambda s, i: F.struct(
-                    (s["n"] + 1).alias("n"), s["d"].bitwiseXOR(i["d"]).alias("d"), s["c"].bitwiseXOR(i["c"]).alias("c")
-                ),
-            ),
-        ),
-    )
+    h = F.xxhash64(digest, salt)
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), (F.pmod(F.shiftright(h, 20 * i), F.lit(third)) + i * third).cast("int"))
+    return bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
 
 
-def _table_of(digest: Column, tables: Column, salt: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(salt)), tables.cast("long"))
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest, F.lit("check")).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-def sketch(digests: Column, tables: Column, salt: int = 0) -> Column:
-    """``tables`` tables of cells; a digest belongs to one table by its hash."""
-    items = F.transform(
-        digests,
-        lambda d: F.struct(
-            d.alias("d"),
-            F.xxhash64(d).alias("c"),
-            _cells_of(d, salt).alias("at"),
-            _table_of(d, tables, salt).alias("table"),
-        ),
+def _add(cell: Column, item: Column, sign: int) -> Column:
+    return F.struct(
+        (cell["n"] + sign * item["n"]).alias("n"), cell["d"].bitwiseXOR(item["d"]).alias("d"), cell["c"].bitwiseXOR(item["c"]).alias("c")
     )
-    numbers = F.sequence(F.lit(0).cast("long"), tables.cast("long") - 1)
-    return _let(items, lambda found: F.transform(numbers, lambda t: _table(F.filter(found, lambda i: i["table"] == t))))
 
 
-def _subtract(a: Column, b: Column) -> Column:
-    cell = lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["d"].bitwiseXOR(y["d"]).alias("d"), x["c"].bitwiseXOR(y["c"]).alias("c")
-    )
-    return F.zip_with(a, b, lambda s, t: F.zip_with(s, t, cell))
+def _put(cells: Column, items: Column, sign: int) -> Column:
+    """``cells`` with ``items`` (n, d, c, at) added to, or taken out of, the cells where they belong."""
+    return F.transform(cells, lambda cell, i: F.aggregate(F.filter(items, lambda x: F.getbit(x["at"], i) == 1), cell, lambda c, x: _add(c, x, sign)))
 
 
-def _peeled(table: Column, salt: int) -> Column:
-    """The digests left in a subtracted table, or null if some cannot be recovered."""
+def table_cells(digests: Column, salt: Column | None = None) -> Column:
+    """The cells (count n, digests d, check values c) of one table."""
+    salt = F.lit(0) if salt is None else salt
+    zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
+    item = lambda d: F.struct(F.lit(1).alias("n"), d.alias("d"), _check(d).alias("c"), _cells_of(d, salt).alias("at"))
+    return _let(F.transform(digests, item), lambda items: _put(F.array_repeat(zero, CELLS), items, 1))
 
-    def step(state: Column, _: Column) -> Column:
-        single = F.get(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["c"] == F.xxhash64(c["d"]))), F.lit(0))
-
-        def take(one: Column) -> Column:
-            rest = _let(
-                _cells_of(one["d"], salt),
-                lambda at: F.transform(
-                    state["cells"],
-                    lambda c, i: F.when(
-                        F.getbit(at, i) == 1,
-                        F.struct(
-                            (c["n"] - one["n"]).alias("n"),
-                            c["d"].bitwiseXOR(one["d"]).alias("d"),
-                            c["c"].bitwiseXOR(one["c"]).alias("c"),
-                        ),
-                    ).otherwise(c),
-                ),
-            )
-            more = F.struct(rest.alias("cells"), F.concat(state["found"], F.array(one["d"])).alias("found"), F.lit(False).alias("stuck"))
-            stop = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
-            return F.when(one.isNull(), stop).otherwise(more)
-
-        return F.when(state["stuck"], state).otherwise(_let(single, take))
-
-    start = F.struct(table.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("stuck"))
-    clean = lambda c: (c["n"] == 0) & (c["d"] == 0) & (c["c"] == 0)
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(CELLS + 1)), start, step, lambda s: F.when(F.forall(s["cells"], clean), s["found"])
-    )
 
+def peeled(a: Column, b: Column, salt: Column | None = None) -> Column:
+    """How many digests only one of two tables has, from their cells; null if they cannot all be recovered."""
+    salt = F.lit(0) if salt is None else salt
+    cells = F.zip_with(a, b, lambda x, y: _add(x, y, -1))
 
-def difference(a: Column, b: Column, tables: Column, salt: int = 0) -> Column:
-    """How many digests only one of two arrays has, from their sketches.
-
-    A struct of the number ``apart`` found, and of the digests ``a`` and ``b``
-    in tables that were too small.
-    """
-    peeled = F.transform(_subtract(sketch(a, tables, salt), sketch(b, tables, salt)), lambda t: F.size(_peeled(t, salt)))
-
-    def result(sizes: Column) -> Column:
-        known = lambda d: F.get(sizes, _table_of(d, tables, salt).cast("int")) >= 0
-        return F.struct(
-            F.aggregate(sizes, F.lit(0), lambda s, n: s + F.greatest(n, F.lit(0))).alias("apart"),
-            F.filter(a, lambda d: ~known(d)).alias("a"),
-            F.filter(b, lambda d: ~known(d)).alias("b"),
+    def step(state: Column, _: Column) -> Column:
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["c"] == _check(c["d"])))
+        item = lambda c: F.struct(c["n"].alias("n"), c["d"].alias("d"), c["c"].alias("c"), _cells_of(c["d"], salt).alias("at"))
+        taken = lambda found: F.when(F.size(found) == 0, state).otherwise(
+            F.struct(_put(state["cells"], found, -1).alias("cells"), (state["found"] + F.size(found)).alias("found"))
         )
+        return _let(F.array_distinct(F.transform(single, item)), taken)
 
-    return _let(F.transform(peeled, lambda n: F.coalesce(n, F.lit(-1))), result)
+    clean = lambda c: (c["n"] == 0) & (c["d"] == 0) & (c["c"] == 0)
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(F.forall(s["cells"], clean), s["found"]))
 
 
-def _tables_for(count: Column) -> Column:
-    return F.greatest(F.lit(1), F.ceil(count / F.lit(DIGESTS_PER_TABLE))).cast("int")
+def _again(a: Column, b: Column) -> Column:
+    """``peeled`` for the digests of a table that was too small: in 2 tables, then in 4 and so on, up to ATTEMPTS times."""
 
+    def attempt(known: Column, number: Column) -> Column:
+        count = F.call_function("shiftleft", F.lit(1), number)
+        of = lambda digests, t: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, -number), count) == t)
+        one = lambda t: peeled(table_cells(of(a, t), number), table_cells(of(b, t), number), number)
+        found = F.aggregate(F.transform(F.sequence(F.lit(0), count - 1), one), F.lit(0), lambda s, n: s + n)
+        return F.when(known.isNull(), found).otherwise(known)
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch of a text at the size that its parts need, as text: all counts, then all digests."""
-    return _let(
-        F.flatten(sketch(digests, _tables_for(F.size(digests)))),
-        lambda cells: F.concat_ws(
-            ":", *(F.array_join(F.transform(cells, lambda c: c[part]).cast("array<string>"), ",") for part in "nd")
-        ),
-    )
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ATTEMPTS)), F.lit(None).cast("int"), attempt)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next``: the text of the next document by descending doc_id; the last one is followed by the first.
+def _as_text(cells: Column) -> Column:
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", c["n"], F.lower(F.hex(c["d"])), F.lower(F.hex(c["c"])))), ",")
 
-    The IDs are cut into at most MOST_RANGES ranges, ordered apart from each
-    other. The first document of a range also follows the last one of the
-    range above, so it is copied there. Rows without doc_id come last, equal
-    IDs in the order of a text hash.
-    """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high = (low, high) if low is not None else (0, 0)
-    width = -(-(high - low + 2) // max(1, min(MOST_RANGES, count // DOCUMENTS_PER_RANGE)))
-    place = F.coalesce(F.col("doc_id"), F.lit(low - 1))
-    rows = docs.withColumn("place", place).withColumn("digest", F.xxhash64("text"))
-    rows = rows.withColumn("range", F.floor((F.col("place") - (low - 1)) / width))
-    firsts = rows.groupBy("range").agg(F.max(F.struct("place", "digest")).alias("first"))
-    # At most MOST_RANGES rows: small enough for one task and for every executor.
-    above = F.lag("range").over(Window.orderBy(F.desc("range")))
-    lowest = F.min("range").over(Window.partitionBy(F.lit(1)))
-    firsts = firsts.select(
-        F.col("first.place").alias("place"), F.col("first.digest").alias("digest"), F.coalesce(above, lowest).alias("also")
-    )
-    rows = rows.join(F.broadcast(firsts), ["place", "digest"], "left")
-    own = F.struct(F.col("range"), F.lit(False).alias("guest"))
-    guest = F.struct(F.col("also").alias("range"), F.lit(True).alias("guest"))
-    rows = rows.withColumn("to", F.explode(F.when(F.col("also").isNull(), F.array(own)).otherwise(F.array(own, guest))))
-    order = Window.partitionBy("to.range").orderBy(F.col("to.guest"), F.desc("place"), F.desc("digest"))
-    return rows.withColumn("next", F.lead("text").over(order)).where("NOT to.guest").select("doc_id", "text", "next")
 
+def _tables(chars: Column) -> Column:
+    return (F.floor(chars / F.lit(CHARS_PER_TABLE)) + 1).cast("int")
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text and of its edited text, and how alike they are to it and to the next text.
 
-    The edited text has its last third replaced by as much of the next text.
+def compare_versions(rows: DataFrame, tasks: int) -> DataFrame:
+    """Fingerprints of two versions of each text, and their likeness to one another and to another text.
+
+    ``rows`` has the columns key (unique), info (a struct, passed on), and old,
+    new and other: structs of ``chars`` (length) and ``parts`` (digests).
+    Returns info, fingerprint and new_fingerprint, near_new and near_other.
     Likeness is the number of shared parts over the number of distinct ones,
-    from the difference that the fingerprints give. A null text counts as
-    empty, which is one empty part. A single document follows itself.
+    and 1 for two texts without parts. A fingerprint depends on its text alone.
     """
-    rows = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    size = F.char_length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next"), F.lit(1), third))
-    rows = rows.select("doc_id", "text", "next", size.cast("long").alias("n_chars"), edited.alias("edited"))
-    rows = rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        *(part_digests(F.col(c)).alias(c) for c in ("text", "edited", "next")),
+    size = lambda name: _tables(F.col(f"{name}.chars"))
+    none = F.array().cast("array<bigint>")
+    pair = lambda which, a, b, tables: F.struct(F.lit(which).alias("which"), a.alias("a"), b.alias("b"), tables.alias("tables"))
+    old, new, other = (F.col(f"{name}.parts") for name in ("old", "new", "other"))
+    resized = F.when(size("new") != size("old"), pair("resized", none, new, size("new")))
+    pairs = F.array_compact(
+        F.array(pair("new", old, new, size("old")), pair("other", old, other, _tables(F.col("old.chars") + F.col("other.chars"))), resized)
     )
-    todo, done, attempt = saved(rows, "part-digests"), None, 0
-    size = lambda c: F.size(F.col(c))
-    while (count := todo.count()) or done is None:
-        # The table is small but takes long to work on, so it is cut by rows and not by bytes.
-        todo = todo.repartition(min(MOST_RANGES, count // ROWS_PER_TASK + 1))
-        found = {}
-        for other in ("edited", "next"):
-            if attempt:
-                a, b = f"to_{other}.a", f"to_{other}.b"
-                more = difference(F.col(a), F.col(b), _tables_for(2 * (size(a) + size(b))), attempt)
-                before = F.col(f"to_{other}.apart")
-                found[f"to_{other}"] = _let(more, lambda m: F.struct((before + m["apart"]).alias("apart"), m["a"].alias("a"), m["b"].alias("b")))
-            else:
-                expected = size("text") + (size("next") if other == "next" else 0)
-                found[f"to_{other}"] = difference(F.col("text"), F.col(other), _tables_for(expected), attempt)
-        tried = saved(todo.withColumns(found), "differences")
-        left = sum(size(f"to_{other}.{side}") for other in ("edited", "next") for side in "ab")
-        decoded = tried.where(left == 0)
-        done = decoded if done is None else done.unionByName(decoded)
-        todo, attempt = tried.where(left > 0), attempt + 1
-
-    def likeness(other: str) -> Column:
-        total, apart = size("text") + size(other), F.col(f"to_{other}.apart")
-        return ((total - apart) / (total + apart)).alias(f"near_{other}")
-
-    return done.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness("edited"),
-        likeness("next"),
+    counts = F.struct(*(F.size(c).alias(n) for n, c in (("old", old), ("new", new), ("other", other)))).alias("counts")
+    # Few bytes, but much work: spread by rows. All that follows stays within these tasks.
+    rows = rows.repartition(tasks, "key").select("key", F.struct("info", counts).alias("info"), F.explode(pairs).alias("p"))
+    side = lambda name: F.transform(f"p.{name}", lambda d: F.struct(F.lit(name).alias("side"), d.alias("d")))
+    head = F.array(F.struct(F.lit("").alias("side"), F.lit(None).cast("long").alias("d")))
+    digests = rows.select("key", "info", "p.which", "p.tables", F.explode(F.concat(head, side("a"), side("b"))).alias("x"))
+    table = F.pmod(F.xxhash64("x.d"), F.col("tables").cast("long"))
+    of = lambda name: F.collect_list(F.when(F.col("x.side") == name, F.col("x.d"))).alias(name)
+    tables = digests.groupBy("key", "which", "tables", F.when(F.col("x.side") != "", table).alias("table")).agg(
+        of("a"), of("b"), F.max(F.when(F.col("x.side") == "", F.col("info"))).alias("info")
+    )
+    sketches = tables.withColumns({"cells_a": table_cells(F.col("a")), "cells_b": table_cells(F.col("b"))})
+    a, b = F.col("a"), F.col("b")
+    exact = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))  # out of luck with every size
+    apart = F.when(F.col("which") != "resized", F.coalesce(peeled(F.col("cells_a"), F.col("cells_b")), _again(a, b), exact))
+    # Tables without digests of a text are no part of its fingerprint.
+    text = lambda side, which: F.when(
+        (F.col("which") == which) & (F.size(side) > 0), F.struct("table", _as_text(F.col(f"cells_{side}")).alias("cells"))
+    )
+    found = sketches.select(
+        "key", "which", "tables", "info", apart.alias("apart"),
+        text("a", "new").alias("old"), text("b", "new").alias("new"), text("b", "resized").alias("resized"),
+    )
+    total = lambda which: F.sum(F.when(F.col("which") == which, F.col("apart"))).alias(f"apart_{which}")
+    sizes = lambda which: F.max(F.when(F.col("which") == which, F.col("tables"))).alias(f"tables_{which}")
+    done = found.groupBy("key").agg(
+        F.max("info").alias("info"), total("new"), total("other"), sizes("new"), sizes("resized"),
+        *(F.sort_array(F.collect_list(c)).alias(c) for c in ("old", "new", "resized")),
+    )
+    joined = lambda tables, cells: F.concat_ws(
+        ";", F.col(tables), F.array_join(F.transform(cells, lambda t: F.concat_ws(":", t["table"], t["cells"])), ";")
     )
 
+    def likeness(which: str) -> Column:
+        both = F.col("info.counts.old") + F.col(f"info.counts.{which}")
+        return F.when(both == 0, 1.0).otherwise((both - F.col(f"apart_{which}")) / (both + F.col(f"apart_{which}"))).alias(f"near_{which}")
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the documents table."""
-    return fingerprint_documents(corpus_table(spark, data_dir, "documents"))
+    return done.select(
+        "info.info",
+        joined("tables_new", "old").alias("fingerprint"),
+        F.when(F.col("tables_resized").isNull(), joined("tables_new", "new")).otherwise(joined("tables_resized", "resized")).alias("new_fingerprint"),
+        likeness("new"),
+        likeness("other"),
+    )
