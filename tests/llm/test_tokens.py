@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import DOC, odd_rows
-from tracelink.llm.packing import pack_documents
+from tracelink.llm.packing import ChunkTokenizer, pack_documents
 from tracelink.llm.piece_counts import count_tokens
 from tracelink.llm.tables import file_bytes
 
@@ -65,3 +65,14 @@ def test_empty_tables(spark):
 def test_size_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         pack_documents(spark.createDataFrame([], DOC), b"", size=1000)
+
+
+def test_every_letter_before_a_mark():
+    """Each letter of Unicode, followed by a punctuation mark, gets the ids that the library gives."""
+    encoder = ChunkTokenizer(file_bytes(None, "word_bpe_49k.json"))
+    letters = [chr(i) for i in range(0x110000) if chr(i).isalpha()]
+    for mark in ".,;:!?":
+        texts = [f"a{c}{mark}" for c in letters] + [c + mark for c in letters]
+        want = [encoder.pack(e.ids) for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for i in range(0, len(texts), 1000):
+            assert encoder.encode(" ".join(texts[i : i + 1000])) == b"".join(want[i : i + 1000]), (mark, i)

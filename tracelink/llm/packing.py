@@ -125,8 +125,13 @@ class ChunkTokenizer:
             yield p, self.pack(e.ids)
 
     def split_mark(self, chunk: str) -> tuple[str, ...]:
-        """``chunk`` as parts that are tokenized apart, in lower case where that is plain."""
-        if self.plain and chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+        """``chunk`` as parts that are tokenized apart, in lower case where that is plain.
+
+        The text clean-up may turn the last letter into a letter and a combining
+        sign, which the tokenizer keeps together with the mark.
+        """
+        word = chunk[:-1]
+        if self.plain and chunk[-1] in ".,;:!?" and word.isalpha() and is_normalized("NFC", word) and word.lower()[-1].isalpha():
             return (chunk[:-1].lower() if chunk.isascii() else chunk[:-1], chunk[-1])
         return (chunk.lower() if self.plain and chunk.isascii() else chunk,)
 
