@@ -94,7 +94,7 @@ def parse(body: str):
                 except ValueError:
                     return None
                 off = zone_offset(z)
-                if off is not None and abs(off) >= 86400:
+                if off is not None and (abs(off) >= 86400 or len(z) > 3 and z[-2:] >= "60"):
                     return None
                 out[f] = local.replace(tzinfo=dt.timezone.utc) - dt.timedelta(seconds=off or 0)
                 out["timestamp_text"] = v

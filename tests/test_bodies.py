@@ -39,6 +39,12 @@ CASES = [
     (body(timestamp="0000-01-01"), None),
     (body(timestamp="2026-03-01T10:00:00.1234567Z"), at(2026, 3, 1, 10, 0, 0, 123456)),
     (body(timestamp="2026-03-01 10:00:00.123456789+02:00"), at(2026, 3, 1, 8, 0, 0, 123456)),
+    (body(timestamp="2026-03-01T10:00+01:75"), None),
+    (body(timestamp="2026-03-01T10:00+0160"), None),
+    (body(timestamp="2026-03-01T10:00+01:59"), at(2026, 3, 1, 8, 1)),
+    (body(timestamp="9999-12-31T23:00-05:00"), None),
+    (body(timestamp="9999-12-31T23:59:59Z"), at(9999, 12, 31, 23, 59, 59)),
+    (body(timestamp="0001-01-01T00:00+01:00"), None),
     (body(timestamp=1767225600), at(2026, 1, 1)),
     (body(timestamp="1767225600000"), at(2026, 1, 1)),
 ]

@@ -155,7 +155,9 @@ def _iso_micros(parts: Column) -> Column:
         + (hour * 3600 + minute * 60 + second - offset).cast("long") * F.lit(1_000_000)
         + frac
     )
-    return F.when(parts.isNotNull() & valid_clock & day.isNotNull() & (g(1) != "0000"), micros)
+    possible_zone = ~F.coalesce(g(8), F.lit("")).rlike(r"\d{2}:?[6-9]\d\z")
+    in_range = (micros >= FIRST_SECOND * 1_000_000) & (micros < LAST_SECOND * 1_000_000)  # also after the shift to UTC
+    return F.when(parts.isNotNull() & valid_clock & day.isNotNull() & possible_zone & in_range, micros)
 
 
 def _timestamp_field(name: str) -> tuple[Column, Column, Column]:
@@ -238,10 +240,7 @@ def json_object(body: Column) -> Column:
 
 def trace_time(text: Column) -> Column:
     """The instant that an ISO-8601 text names; no zone means UTC, and a text that names none gives NULL."""
-    micros = _iso_micros(iso_parts(text))
-    in_range = (micros >= FIRST_SECOND * 1_000_000) & (micros < LAST_SECOND * 1_000_000)
-    possible_zone = ~text.rlike(r"[+-]\d{2}:?[6-9]\d\z")
-    return F.when(in_range & possible_zone, F.timestamp_micros(micros))
+    return F.timestamp_micros(_iso_micros(iso_parts(text)))
 
 
 def parse_payloads(requests: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("request_seq",)) -> DataFrame:
