@@ -16,18 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.config import PolicyConfig, RateLimits
-from tracelink.functions.keys import minus_seconds
 from tracelink.plans.ingest import DEPLOYMENT_POLICY, OUTCOME_COLUMNS, ingest
 from tracelink.schemas import OUTCOME_SCHEMA
 from tracelink.session import materialize, scratch_path
 from tracelink.sources import fs
 from tracelink.sources.store import FeedbackStore, batch_tag, committed_attempt, write_committed
 from tracelink.sources.tables import TableSet
+from tracelink.streaming.admissions import AdmissionLog
 from tracelink.streaming.link_stream import next_run
 from tracelink.streaming.sources import request_stream
 
-ADMISSIONS_SCHEMA = "scope_key string, key string, admitted_at timestamp"
-
 
 def admissions(outcomes: DataFrame) -> DataFrame:
     """Limiter admissions implied by outcomes: (scope_key, key, admitted_at)."""
@@ -51,29 +49,24 @@ class IngestState:
         self.feedback = FeedbackStore(spark, os.path.join(root, "feedback"), seed=feedback_seed)
         self.feedback.create_if_absent()
 
-    def _log(self, kind: str, schema, exclude: str | None = None) -> DataFrame:
-        folder = os.path.join(self.root, kind)
-        paths = [committed_attempt(self.spark, os.path.join(folder, t)) for t in fs.list_dirs(self.spark, folder) if t != exclude]
+    def outcomes(self) -> DataFrame:
+        folder = os.path.join(self.root, "outcomes")
+        paths = [committed_attempt(self.spark, os.path.join(folder, t)) for t in fs.list_dirs(self.spark, folder)]
         paths = [p for p in paths if p is not None]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def outcomes(self) -> DataFrame:
-        return self._log("outcomes", OUTCOME_SCHEMA)
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        return self.spark.read.schema(OUTCOME_SCHEMA).parquet(*paths)
 
     def apply(self, batch: DataFrame, tag: str, index: DataFrame | None, policy: PolicyConfig, limits: RateLimits) -> None:
         batch = materialize(batch)
         if batch.isEmpty():
             return
-        start = batch.agg(F.min("received_at")).first()[0]
-        prior = self._log("admissions", ADMISSIONS_SCHEMA, exclude=tag).where(
-            F.col("admitted_at") >= minus_seconds(F.lit(start), limits.window_seconds)
-        )
+        log = AdmissionLog(self.spark, os.path.join(self.root, "admissions"), limits.window_seconds)
+        prior = log.before(batch.agg(F.min("received_at")).first()[0], tag)
         result = ingest(batch, self.feedback.rows(exclude_tag=tag), index, policy, limits, prior_admissions=prior)
         outcomes = materialize(result.outcomes.select(*OUTCOME_COLUMNS))
         write_committed(outcomes, os.path.join(self.root, "outcomes", tag))
-        write_committed(admissions(outcomes), os.path.join(self.root, "admissions", tag))
+        log.write(admissions(outcomes), tag)
         self.feedback.append_rows(result.new_feedback, tag)
 
 
