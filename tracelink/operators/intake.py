@@ -25,14 +25,18 @@ def valid_fingerprinted(parsed: DataFrame) -> DataFrame:
     return with_fingerprint(with_errors(parsed).where(F.col("valid")))
 
 
-def stored_hashes(feedback: DataFrame) -> DataFrame:
-    """Distinct stored payload hashes."""
-    return feedback.select("payload_hash").where(F.col("payload_hash").isNotNull()).distinct()
+def stored_hashes(feedback: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The payload hashes of ``candidates`` that are stored, each once.
+
+    Other stored hashes are filtered out first; if the candidates are few,
+    that happens where the table is read.
+    """
+    return feedback.select("payload_hash").join(candidates.select("payload_hash"), "payload_hash", "left_semi").distinct()
 
 
 def mark_stored(candidates: DataFrame, feedback: DataFrame) -> DataFrame:
     """Add ``stored``: true when the feedback table already holds the candidate's hash."""
-    hashes = stored_hashes(feedback).withColumn("_stored", F.lit(True))
+    hashes = stored_hashes(feedback, candidates).withColumn("_stored", F.lit(True))
     return candidates.join(hashes, "payload_hash", "left").withColumn(
         "stored", F.coalesce(F.col("_stored"), F.lit(False))
     ).drop("_stored")
@@ -59,7 +63,7 @@ def duplicate_receipts(candidates: DataFrame, feedback: DataFrame) -> DataFrame:
 
 def new_records(candidates: DataFrame, feedback: DataFrame) -> DataFrame:
     """Candidates whose hash is not stored yet, first submission per hash only."""
-    fresh = candidates.join(stored_hashes(feedback), "payload_hash", "left_anti")
+    fresh = candidates.join(stored_hashes(feedback, candidates), "payload_hash", "left_anti")
     firsts = first_per_hash(fresh)
     return fresh.join(firsts, (fresh["payload_hash"] == firsts["payload_hash"]) & (fresh["request_seq"] == firsts["first_seq"]), "left_semi")
 

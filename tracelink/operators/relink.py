@@ -18,6 +18,7 @@ from tracelink.functions.keys import as_of_literal, link_mode_for_count, minus_s
 from tracelink.operators.backlog import oldest_rows
 from tracelink.operators.traces import tracking_candidates
 from tracelink.schemas import LINK_COLUMNS
+from tracelink.session import written
 
 UPDATE_COLUMNS = ["feedback_id"] + LINK_COLUMNS
 
@@ -32,6 +33,11 @@ def _one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy("feedback_id").agg(F.min(key).alias(key))
 
 
+def _written_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``_one_per_id``, written first: few rows of known size, by which Spark filters the index where it is read."""
+    return written(_one_per_id(rows, key))
+
+
 def _trace_updates(ids: DataFrame, reason: str) -> DataFrame:
     return ids.select(
         "feedback_id",
@@ -69,7 +75,7 @@ def relink_by_tracking(feedback: DataFrame, batch_keys: DataFrame, index: DataFr
     """
     keys = batch_keys.select("tracking_id").where(F.col("tracking_id").isNotNull()).distinct()
     rows = unlinked(feedback).select("feedback_id", "tracking_id").join(keys, "tracking_id", "left_semi")
-    return _tracking_updates(_one_per_id(rows, "tracking_id"), index, "tracking_id_match")
+    return _tracking_updates(_written_keys(rows, "tracking_id"), index, "tracking_id_match")
 
 
 def unmatched_backlog(
@@ -92,15 +98,15 @@ def unmatched_backlog(
 def reconcile_by_trace(feedback: DataFrame, index: DataFrame, as_of: datetime, bounds: LinkBounds) -> DataFrame:
     """Link the bounded backlog to the index by exact trace_id."""
     backlog = unmatched_backlog(feedback, "trace_id", as_of, bounds)
-    known = index.select("trace_id").distinct()
-    rows = backlog.select("feedback_id", "trace_id").join(known, "trace_id", "left_semi")
-    return _trace_updates(_one_per_id(rows, "trace_id"), "trace_id_verified_reconciled")
+    rows = _written_keys(backlog, "trace_id")
+    known = index.select("trace_id").join(rows.select("trace_id"), "trace_id", "left_semi").distinct()
+    return _trace_updates(rows.join(known, "trace_id", "left_semi"), "trace_id_verified_reconciled")
 
 
 def reconcile_by_tracking(feedback: DataFrame, index: DataFrame, as_of: datetime, bounds: LinkBounds) -> DataFrame:
     """Link the bounded backlog to the index by exact tracking_id."""
     backlog = unmatched_backlog(feedback, "tracking_id", as_of, bounds)
-    ids = _one_per_id(backlog.select("feedback_id", "tracking_id"), "tracking_id")
+    ids = _written_keys(backlog, "tracking_id")
     return _tracking_updates(ids, index, "tracking_id_match_reconciled")
 
 

@@ -3,7 +3,7 @@
 The building block is ``link_batch``: given the current feedback and index
 and one batch of traces, it upserts the index and runs the four link steps in
 order, each seeing the earlier ones. Each step's change set is small (one row
-per newly linked feedback_id) and is checkpointed before the next step, so
+per newly linked feedback_id) and is written before the next step, so
 plans do not grow with the number of steps and a lost executor only recomputes
 the current step.
 """
@@ -23,7 +23,7 @@ from tracelink.operators import relink as R
 from tracelink.operators import traces as T
 from tracelink.operators.intake import purge_condition
 from tracelink.schemas import FEEDBACK_COLUMNS
-from tracelink.session import materialize, scratch_path
+from tracelink.session import scratch_path, written
 from tracelink.sources import fs
 from tracelink.sources.store import FeedbackStore, IndexStore, tag_order, unused_run
 from tracelink.sources.tables import TableSet
@@ -42,9 +42,6 @@ class BatchResult:
     timings_ms: dict[str, int] = field(default_factory=dict)
 
 
-_materialize = materialize
-
-
 def _empty_updates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "feedback_id string, link_mode string, link_target_trace_id string, link_match_count int, link_reason string"
@@ -68,10 +65,10 @@ def reconcile_steps(
     done = prior if prior is not None else _empty_updates(spark)
     pending = R.without_updated(R.unlinked(feedback), done)
     t0 = time.perf_counter()
-    by_trace = _materialize(R.reconcile_by_trace(pending, index, as_of, bounds))
+    by_trace = written(R.reconcile_by_trace(pending, index, as_of, bounds))
     t1 = time.perf_counter()
     pending = R.without_updated(pending, by_trace)
-    by_tracking = _materialize(R.reconcile_by_tracking(pending, index, as_of, bounds))
+    by_tracking = written(R.reconcile_by_tracking(pending, index, as_of, bounds))
     t2 = time.perf_counter()
     if timings is not None:
         timings["reconcile_by_trace"] = int((t1 - t0) * 1000)
@@ -95,8 +92,8 @@ def link_batch(
     spark = feedback.sparkSession
     timings: dict[str, int] = {}
     t0 = time.perf_counter()
-    normalized = _materialize(T.normalize_traces(traces, keep_arrival=by_arrival))
-    batch = _materialize(T.dedupe_batch(normalized, by_arrival=by_arrival))
+    normalized = written(T.normalize_traces(traces, keep_arrival=by_arrival))
+    batch = written(T.dedupe_batch(normalized, by_arrival=by_arrival))
     input_rows = normalized.count()
     # The new index stays lazy (old rows minus the batch's traces, plus the
     # batch): each step narrows it to the keys it needs, so a batch never
@@ -106,12 +103,12 @@ def link_batch(
     timings["merge_index"] = int((t1 - t0) * 1000)
 
     pending = R.unlinked(feedback)
-    by_trace = _materialize(R.relink_by_trace(pending, batch))
+    by_trace = written(R.relink_by_trace(pending, batch))
     t2 = time.perf_counter()
     timings["relink_by_trace"] = int((t2 - t1) * 1000)
     pending = R.without_updated(pending, by_trace)
     # Keys come from every batch row, not only the row that won its trace_id.
-    by_tracking = _materialize(R.relink_by_tracking(pending, normalized, new_index))
+    by_tracking = written(R.relink_by_tracking(pending, normalized, new_index))
     t3 = time.perf_counter()
     timings["relink_by_tracking"] = int((t3 - t2) * 1000)
     done = by_trace.unionByName(by_tracking)
@@ -201,7 +198,7 @@ def reconcile_to_fixpoint(spark: SparkSession, data_dir: str, as_of: datetime =
     index = tables.trace_index()
     run, passes = store.next_run(), 0
     while True:  # ends, since every pass but the last links rows for good
-        updates = _materialize(reconcile_steps(store.unlinked(), index, as_of, bounds))
+        updates = written(reconcile_steps(store.unlinked(), index, as_of, bounds))
         passes += 1
         if updates.isEmpty():
             break

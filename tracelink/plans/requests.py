@@ -9,7 +9,7 @@ from tracelink.functions import keys, validate
 from tracelink.functions.parse import json_object, parse_payloads, trace_time
 from tracelink.operators import intake
 from tracelink.operators.link import link_as_seen, link_cascade
-from tracelink.session import materialize, scratch_path
+from tracelink.session import materialize, scratch_path, written
 from tracelink.sources.store import FeedbackStore
 from tracelink.sources.tables import TableSet, spread
 
@@ -115,9 +115,9 @@ def request_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _valid(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """Valid payloads with their fingerprint; materialized when the caller reads them more than once."""
+    """Valid payloads with their fingerprint; written when the caller reads them more than once."""
     valid = intake.valid_fingerprinted(parsed_requests(spark, data_dir))
-    return materialize(valid) if reused else valid
+    return written(valid) if reused else valid
 
 
 def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_hash_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid payload's fingerprint is already stored."""
     stored = TableSet(spark, data_dir).feedback()
-    return intake.mark_stored(_valid(spark, data_dir), stored).select("request_seq", "payload_hash", "stored")
+    return intake.mark_stored(_valid(spark, data_dir, reused=True), stored).select("request_seq", "payload_hash", "stored")
 
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +145,12 @@ def insert_new(requests: DataFrame, store: FeedbackStore, index: DataFrame) -> D
     """
     tag = store.job_tag()
     parsed = materialize(parse_payloads(spread(requests), keep=REQUEST_CONTEXT))
-    valid = materialize(intake.valid_fingerprinted(parsed))
-    fresh = materialize(intake.new_records(valid, store.rows()))
+    valid = written(intake.valid_fingerprinted(parsed))
+    fresh = written(intake.new_records(valid, store.rows()))
     path = store.append_rows(intake.feedback_records(link_cascade(fresh, index)), tag)
-    written = requests.sparkSession.read.parquet(path)
+    stored = requests.sparkSession.read.parquet(path)
     seq = fresh.select("payload_hash", "request_seq")
-    return written.join(seq, "payload_hash").select("feedback_id", "payload_hash", "request_seq", "ingested_at")
+    return stored.join(seq, "payload_hash").select("feedback_id", "payload_hash", "request_seq", "ingested_at")
 
 
 def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
