@@ -27,6 +27,22 @@ def test_long_texts_survive_repeated_rows_and_copies_without_id(spark, sf_small)
     assert got == sorted([(1, a), (2, b), (None, c), (5, d + " end"), (3, e), (4, "")], key=str)
 
 
+def test_other_columns_and_broken_characters_stay(spark, sf_small):
+    """Columns named like those that the stages add, and texts with replacement characters, as crawled text has them."""
+    names = ["gone_id", "shared", "rest", "text_sha256", "row_id", "key", "row", "doc", "kept", "n"]
+    passage = made_up(50) + " ж"
+    # The last byte of the characters before the passage is the same, so it belongs to what repeats.
+    texts = [f"{made_up(60)} \ufffd ж{passage}", f"{made_up(61)} Ѷ{passage}\ufffd {made_up(62)}", "\ufffd" * 3, made_up(63)]
+    rows = [(i, t, *(f"{c}{i}" for c in names)) for i, t in enumerate(texts)] + [(0, texts[0], *(f"{c}0" for c in names))]
+    docs = spark.createDataFrame(rows, DOC + "".join(f", {c} string" for c in names))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, sf_small), "stage")
+    got = sorted(docs.collect())
+    assert [tuple(r)[2:] for r in got] == [r[2:] for r in rows[:4]]
+    cut = [f"{made_up(60)} \ufffd ", f"{made_up(61)} \ufffd {made_up(62)}", *texts[2:]]
+    assert [r.text for r in got] == cut
+
+
 def test_rejected_rows_go_alone(spark, sf_small, monkeypatch):
     def scores(docs, labels, also):
         return docs.selectExpr("doc_id", "int(coalesce(text, '') NOT LIKE 'bad%') AS predicted", *also)

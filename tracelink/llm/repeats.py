@@ -232,11 +232,25 @@ def merged(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def whole_characters(spans: list[tuple[int, int]], data: bytes) -> list[tuple[int, int]]:
+    """Spans widened to the borders of the UTF-8 characters that they cut through."""
+    inside = lambda i: i < len(data) and data[i] & 0xC0 == 0x80
+    out = []
+    for start, end in spans:
+        while start and inside(start):
+            start -= 1
+        while inside(end):
+            end += 1
+        out.append((start, end))
+    return merged(*zip(*out)) if out else []
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_characters: bool = False) -> DataFrame:
     """(doc_id, key, n_removed, n_spans, kept, kept_sha256) of the documents that lose text.
 
     Every byte in a string of ``length`` bytes that also starts elsewhere, in
-    the same document or another, goes; ``kept`` is the rest as bytes.
+    the same document or another, goes; ``kept`` is the rest as bytes. With
+    ``keep_characters``, the rest of a character that is cut goes as well.
     """
     rows = _with_key(docs)
     ranges, bodies = repeated_ranges(rows, length)
@@ -247,6 +261,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out = []
             for key, data, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("key", "body", "starts", "ends"))):
                 spans = merged(starts, ends)
+                if keep_characters:
+                    spans = whole_characters(spans, data)
                 edges = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((key, len(data) - len(kept), len(spans), kept, hashlib.sha256(kept).hexdigest()))
@@ -283,15 +299,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character that a passage cuts through goes as well. Rows stay, with an
     empty text if all of it repeats.
     """
-    cut = without_repeats(docs, length).select("key", F.try_validate_utf8(F.col("kept").cast("string")).alias("rest"), "kept")
-    cut = cut.select("key", F.coalesce("rest", F.make_valid_utf8(F.col("kept").cast("string"))).alias("rest")).dropDuplicates(["key"])
+    cut = without_repeats(docs, length, keep_characters=True).select("key", F.col("kept").cast("string").alias("rest"))
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    out = docs.withColumn("key", F.xxhash64("doc_id", body)).join(cut, "key", "left")
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.replace("rest", F.lit("\ufffd"), F.lit("")))
-    out = out.withColumn("text", text)
+    rows = docs.select(F.xxhash64("doc_id", body).alias("key"), F.struct("*").alias("doc")).join(cut.dropDuplicates(["key"]), "key", "left")
+    changed = {"text": F.coalesce("rest", "doc.text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.char_length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
