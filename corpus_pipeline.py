@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.llm.exact import exact_duplicates
@@ -13,28 +13,34 @@ from tracelink.llm.repeats import cut_repeats
 from tracelink.llm.tables import corpus_table, file_bytes, saved
 
 
-def _text_digest() -> Column:
-    return F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row with a number of its own, and all its columns in ``doc``, apart from those that a stage adds.
+
+    ``docs`` is read from files, where a row has the same number each time.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id and text are not in ``dropped`` (doc_id, text_sha256); no doc_id equals no doc_id."""
-    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_sha256") == F.col("gone_text"))
-    return docs.withColumn("text_sha256", _text_digest()).join(gone, same, "left_anti")
+def _without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The documents of numbered rows whose ``row`` is not in ``dropped``.
+
+    Those are written first, so that Spark knows how few they are and moves the texts only if it must.
+    """
+    return rows.join(saved(dropped.select("row"), name), "row", "left_anti").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    rows = docs.select("doc_id", "text", _text_digest().alias("text_sha256"))
-    scores = score_documents(rows, corpus_table(spark, data_dir, "labels"), also=["text_sha256"])
-    return _without(docs, scores.where("predicted = 0")).select(docs.columns)
+    rows = _numbered(docs)
+    scores = score_documents(rows.select("row", "doc.doc_id", "doc.text"), corpus_table(spark, data_dir, "labels"), also=["row"])
+    return _without(rows, scores.where("predicted = 0"), "rejected-rows")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts, also where a row is repeated in full."""
-    kept = _without(docs, exact_duplicates(docs).where("NOT kept"))
-    return kept.dropDuplicates(["text_sha256"]).select(docs.columns)
+    """Keep one row of each group of equal texts, that with the largest doc_id, also where a row is repeated in full."""
+    rows = _numbered(docs)
+    named = exact_duplicates(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return _without(rows, named.where("NOT kept").select("doc_id.row"), "copied-rows")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,11 +53,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL")
     # Written first, so that Spark knows how small it is and need not move the texts for this join.
     shared = saved(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
-    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    by_text = F.xxhash64("doc.text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     own = F.when(F.col("doc_id").isNull() | F.col("shared"), by_text).otherwise(F.col("doc_id"))
-    rows = docs.join(shared, "doc_id", "left").withColumn("row_id", own)
-    dropped = near_components(rows.select(F.col("row_id").alias("doc_id"), "text")).where("NOT kept")
-    return rows.join(dropped.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(shared, "doc_id", "left").select(own.alias("row"), "doc")
+    dropped = near_components(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("NOT kept")
+    return _without(rows, dropped.select(F.col("doc_id").alias("row")).distinct(), "near-copies")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
