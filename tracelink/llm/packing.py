@@ -131,7 +131,8 @@ class ChunkTokenizer:
         sign, which the tokenizer keeps together with the mark.
         """
         word = chunk[:-1]
-        if self.plain and chunk[-1] in ".,;:!?" and word.isalpha() and is_normalized("NFC", word) and word.lower()[-1].isalpha():
+        stays = lambda: chunk.isascii() or (is_normalized("NFC", word) and word[-1].lower()[-1].isalpha())
+        if self.plain and chunk[-1] in ".,;:!?" and word.isalpha() and stays():
             return (chunk[:-1].lower() if chunk.isascii() else chunk[:-1], chunk[-1])
         return (chunk.lower() if self.plain and chunk.isascii() else chunk,)
 
