@@ -1,6 +1,5 @@
 """Job-level laws: stores, replays, streams, ingest, fixpoint."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -10,7 +9,7 @@ from tests.compare import norm
 from tracelink.config import DEFAULT_AS_OF, LinkBounds
 from tracelink.operators import traces as T
 from tracelink.plans import ingest, maintenance, requests
-from tracelink.sources.store import FeedbackStore, IndexStore, batch_tag, tag_order
+from tracelink.sources.store import FeedbackStore, IndexStore, batch_tag
 from tracelink.streaming.index_stream import start_index_stream
 from tracelink.streaming.link_stream import LinkState, start_link_stream
 from tracelink.streaming.sources import trace_stream
