@@ -34,6 +34,14 @@ def stored_hashes(feedback: DataFrame, candidates: DataFrame) -> DataFrame:
     return feedback.select("payload_hash").join(candidates.select("payload_hash"), "payload_hash", "left_semi").distinct()
 
 
+def one_per_payload(feedback: DataFrame) -> DataFrame:
+    """One stored row per payload hash: a linked one before an unlinked one, then the one stored first."""
+    unlinked = F.col("link_mode").eqNullSafe("no_match").alias("unlinked")
+    row = F.struct(*FEEDBACK_COLUMNS).alias("row")
+    best = F.min(F.struct(unlinked, "ingested_at", "feedback_id", row)).alias("best")
+    return feedback.groupBy("payload_hash").agg(best).select("best.row.*")
+
+
 def mark_stored(candidates: DataFrame, feedback: DataFrame) -> DataFrame:
     """Add ``stored``: true when the feedback table already holds the candidate's hash."""
     hashes = stored_hashes(feedback, candidates).withColumn("_stored", F.lit(True))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tracelink.config import DEFAULT_AS_OF, STREAM_BOUNDS, SWEEP_BOUNDS, LinkBounds
 from tracelink.operators import relink as R
 from tracelink.operators import traces as T
-from tracelink.operators.intake import purge_condition
+from tracelink.operators.intake import one_per_payload, purge_condition
 from tracelink.schemas import FEEDBACK_COLUMNS
 from tracelink.session import scratch_path, written
 from tracelink.sources import fs
@@ -361,10 +361,7 @@ def feedback_dedupe(spark: SparkSession, data_dir: str, store_root: str | None =
     A linked row is kept before an unlinked one, then the row stored first. Run it while nothing writes to the store.
     """
     store = _feedback_store(spark, TableSet(spark, data_dir), store_root, "feedback")
-    unlinked = F.col("link_mode").eqNullSafe("no_match").alias("unlinked")
-    row = F.struct(*FEEDBACK_COLUMNS).alias("row")
-    best = store.read().groupBy("payload_hash").agg(F.min(F.struct(unlinked, "ingested_at", "feedback_id", row)).alias("best"))
-    store.replace_all(best.select("best.row.*"))
+    store.replace_all(one_per_payload(store.read()))
     return store.read()
 
 
