@@ -33,3 +33,31 @@ def test_trees_learn_an_interaction():
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.3)).astype(float)
     trees = train_trees(rows[:3000], labels[:3000])
     assert ((trees.score(rows[3000:]) > 0.5) == labels[3000:]).mean() > 0.95
+
+
+def test_trees_score_like_a_plain_walk():
+    rng = np.random.default_rng(1)
+    rows, labels = rng.random((300, 4)), rng.integers(0, 2, 300).astype(float)
+    trees = train_trees(rows, labels, trees=5, depth=3)
+
+    def walk(row):
+        total = trees.base
+        for statistic, threshold, value in zip(trees.statistic, trees.threshold, trees.value):
+            node = 0
+            while node < len(statistic):
+                node = 2 * node + (2 if row[statistic[node]] > threshold[node] else 1)
+            total += value[node - len(statistic)]
+        return 1 / (1 + np.exp(-total))
+
+    assert np.allclose(trees.score(rows), [walk(r) for r in rows])
+
+
+def test_learns_from_no_more_rows_than_asked_for(spark, monkeypatch):
+    from tracelink.llm import quality
+
+    seen = []
+    monkeypatch.setattr(quality, "train_trees", lambda rows, labels: seen.append(len(rows)) or train_trees(rows, labels))
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', int(id % 9)) AS text")
+    quality.score_documents(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"), training_rows=50)
+    quality.score_documents(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"))
+    assert seen[0] == 50 and 700 < seen[1] < 900

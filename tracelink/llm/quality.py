@@ -179,9 +179,12 @@ def score_documents(
     """
     found = saved(document_statistics(docs, also), "text-statistics")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    usable = found.join(known, "doc_id").where(~is_held_out())
+    # Hashes are spread evenly, so this bound lets few more than the wanted rows through to the one task that sorts them.
+    share = min(1.0, (1.1 * training_rows + 100) / max(1, usable.count()))
+    bound = min(2**63 - 1, int((share - 0.5) * 2**64))
     sample = (
-        found.join(known, "doc_id")
-        .where(~is_held_out())
+        usable.where(F.xxhash64("doc_id") <= bound)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
         .select("statistics", "quality")
