@@ -26,6 +26,7 @@ from tracelink.llm.tables import corpus_table, saved, shared_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 RANGE_BYTES = 4 << 20
+TASK_BYTES = 128 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_DDL = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -191,7 +192,7 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0) ->
 def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
     """Every record of the packages in ``archives`` (path), one row each.
 
-    The index of a package is cut into byte ranges that are read in parallel.
+    The index of a package is cut into byte ranges that are read in parallel, some ``TASK_BYTES`` in a task.
     Sizes and digests of responses are computed from the payload as read; a
     payload that does not match its recorded digest is an error. A revisit
     takes its size from the response that it refers to.
@@ -241,8 +242,12 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                 )
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    parts = archives.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-    found = saved(parts.repartition("path", "start").mapInArrow(records, RECORD_DDL), "archive-records")
+    listed = archives.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
+    parts = saved(listed, "archive-ranges")
+    n, size = parts.agg(F.count(F.lit(1)), F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)"))).first()
+    # The list is tiny beside what it stands for, so the number of tasks is taken from the bytes to be read.
+    tasks = max(1, min(n, archives.sparkSession.sparkContext.defaultParallelism), (size or 0) // TASK_BYTES)
+    found = saved(parts.repartition(tasks, "path", "start").mapInArrow(records, RECORD_DDL), "archive-records")
     sizes = found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
     sizes = sizes.agg(F.max("payload_bytes").alias("stored_bytes"))
     revisits = found.where("record_type = 'revisit'").join(sizes, ["refers_to", "payload_digest"], "left")
