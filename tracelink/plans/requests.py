@@ -22,15 +22,18 @@ TRACKING_UNIQUE_SECONDS = 3600
 REQUEST_CONTEXT = ("request_seq", "received_at", "client_ip", "auth_header", "correlation_id")
 
 
-def parsed_requests(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = REQUEST_CONTEXT) -> DataFrame:
-    """Every request with ``parse_ok`` and its typed payload; ``keep`` columns copied.
+def parsed_requests(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = REQUEST_CONTEXT, fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Every request with ``parse_ok`` and its typed payload, or only ``fields`` of it; ``keep`` columns copied.
 
     The parsed rows are materialized: they feed several branches, and the
     parse expressions are large enough that letting later filters and
     projections be folded into them makes planning and code generation
     explode.
     """
-    return materialize(parse_payloads(spread(TableSet(spark, data_dir).requests()), keep=keep))
+    parsed = parse_payloads(spread(TableSet(spark, data_dir).requests()), keep=keep)
+    return materialize(parsed if fields is None else parsed.select(*keep, "parse_ok", *fields))
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,39 +41,39 @@ def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_requests(spark, data_dir, keep=("request_seq",))
 
 
-def _rule(spark: SparkSession, data_dir: str, rule) -> DataFrame:
-    parsed = parsed_requests(spark, data_dir).where(F.col("parse_ok"))
+def _rule(spark: SparkSession, data_dir: str, rule, *fields: str) -> DataFrame:
+    parsed = parsed_requests(spark, data_dir, ("request_seq",), fields).where(F.col("parse_ok"))
     return parsed.select("request_seq", rule().alias("errors"))
 
 
 def validate_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema version must be allowed."""
-    return _rule(spark, data_dir, validate.version_errors)
+    return _rule(spark, data_dir, validate.version_errors, "schema_version")
 
 
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """tracking_id and pims must not be blank."""
-    return _rule(spark, data_dir, validate.required_errors)
+    return _rule(spark, data_dir, validate.required_errors, "tracking_id", "pims")
 
 
 def validate_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timestamp must carry a zone, and the zone must be UTC."""
-    return _rule(spark, data_dir, validate.utc_errors)
+    return _rule(spark, data_dir, validate.utc_errors, "timestamp_text")
 
 
 def validate_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ID and name fields hold at most 255 characters."""
-    return _rule(spark, data_dir, validate.length_errors)
+    return _rule(spark, data_dir, validate.length_errors, *[f for f, _ in validate.LENGTH_LIMITS])
 
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores lie in [1, 5]."""
-    return _rule(spark, data_dir, validate.score_errors)
+    return _rule(spark, data_dir, validate.score_errors, "feedback_score_1", "feedback_score_2")
 
 
 def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both comments hold at most 2000 characters."""
-    return _rule(spark, data_dir, validate.comment_errors)
+    return _rule(spark, data_dir, validate.comment_errors, "feedback_comment_1", "feedback_comment_2")
 
 
 def validate_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +169,7 @@ def feedback_insert(spark: SparkSession, data_dir: str, store_root: str | None =
 
 def throttle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate-limit keys per request: address, bearer token, user."""
-    p = parsed_requests(spark, data_dir)
+    p = parsed_requests(spark, data_dir, ("request_seq", "client_ip", "auth_header"), ("user_id",))
     return p.select(
         "request_seq",
         keys.ip_key(F.col("client_ip")).alias("ip_key"),
@@ -187,7 +190,7 @@ def correlation_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_trace_format(spark: SparkSession, data_dir: str, pattern: str | None = TRACE_ID_PATTERN) -> DataFrame:
     """Flag non-empty trace IDs that do not match the pattern from their start."""
-    p = parsed_requests(spark, data_dir).where(F.col("parse_ok") & keys.non_empty(F.col("trace_id")))
+    p = parsed_requests(spark, data_dir, ("request_seq",), ("trace_id",)).where(F.col("parse_ok") & keys.non_empty(F.col("trace_id")))
     return p.select("request_seq", intake.format_issue(F.col("trace_id"), pattern, "trace_id_format_invalid").alias("issue"))
 
 
@@ -195,7 +198,7 @@ def policy_tracking_format(
     spark: SparkSession, data_dir: str, pattern: str | None = TRACKING_ID_PATTERN
 ) -> DataFrame:
     """Flag non-empty tracking IDs that do not match the pattern from their start."""
-    p = parsed_requests(spark, data_dir).where(F.col("parse_ok") & keys.non_empty(F.col("tracking_id")))
+    p = parsed_requests(spark, data_dir, ("request_seq",), ("tracking_id",)).where(F.col("parse_ok") & keys.non_empty(F.col("tracking_id")))
     return p.select(
         "request_seq", intake.format_issue(F.col("tracking_id"), pattern, "tracking_id_format_invalid").alias("issue")
     )
@@ -203,7 +206,7 @@ def policy_tracking_format(
 
 def _with_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableSet(spark, data_dir)
-    parsed = parsed_requests(spark, data_dir).where(F.col("parse_ok"))
+    parsed = parsed_requests(spark, data_dir, ("request_seq", "received_at"), ("trace_id",)).where(F.col("parse_ok"))
     return intake.with_trace_time(parsed, tables.trace_index())
 
 
@@ -232,7 +235,8 @@ def tracking_recent_exists(
 ) -> DataFrame:
     """Whether stored feedback has the payload's tracking ID (and product, user) inside the window."""
     tables = TableSet(spark, data_dir)
-    parsed = parsed_requests(spark, data_dir).where(F.col("parse_ok"))
+    fields = ("tracking_id", "pims", "user_id")
+    parsed = parsed_requests(spark, data_dir, ("request_seq", "received_at"), fields).where(F.col("parse_ok"))
     if window_seconds <= 0:
         return parsed.select("request_seq", F.lit(False).alias("recent_exists")).limit(0)
     return intake.recent_tracking(parsed, tables.feedback(), window_seconds).select("request_seq", "recent_exists")

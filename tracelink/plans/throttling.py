@@ -44,7 +44,8 @@ def chain_gates(rows: DataFrame, limits: RateLimits) -> DataFrame:
 
 def rate_limit_scopes(spark: SparkSession, data_dir: str, limits: RateLimits = RateLimits()) -> DataFrame:
     """Chained IP, token and user limits over requests whose body parses."""
-    p = parsed_requests(spark, data_dir).where(F.col("parse_ok"))
+    context = ("request_seq", "received_at", "client_ip", "auth_header")
+    p = parsed_requests(spark, data_dir, context, ("user_id",)).where(F.col("parse_ok"))
     rows = p.select(
         "request_seq",
         "received_at",
