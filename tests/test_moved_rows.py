@@ -20,7 +20,7 @@ def writes_with(spark, column, job):
     return sum(column in spark.read.parquet(path).columns for path in set(glob.glob(pattern)) - before)
 
 
-@pytest.mark.parametrize("policy", [ingest.ENFORCED_POLICY])
+@pytest.mark.parametrize("policy", [ingest.ENFORCED_POLICY, ingest.DEPLOYMENT_POLICY])
 def test_ingest_writes_each_request_once(spark, sf_small, policy):
     tables = TableSet(spark, sf_small)
     job = lambda: ingest.ingest(tables.requests(), tables.feedback(), tables.trace_index(), policy, RateLimits())
