@@ -7,7 +7,7 @@ import pytest
 
 from tracelink.config import RateLimits
 from tracelink.operators.throttle import in_full_slots
-from tracelink.plans import ingest
+from tracelink.plans import ingest, requests
 from tracelink.session import checkpoint_dir
 from tracelink.sources.tables import TableSet
 
@@ -27,6 +27,10 @@ def test_ingest_writes_each_request_once(spark, sf_small, policy):
     assert writes_with(spark, "correlation_id", job) == 1
 
 
+def test_insert_writes_each_payload_once(spark, sf_small):
+    assert writes_with(spark, "feedback_comment_1", lambda: requests.feedback_insert(spark, sf_small)) == 1
+
+
 def test_quiet_slots_are_left_out(spark):
     """Invented events: a burst over the end of a slot, and events far from it."""
     second = 1_000_000
