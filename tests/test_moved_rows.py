@@ -8,8 +8,10 @@ import pytest
 from tracelink.config import RateLimits
 from tracelink.operators.throttle import in_full_slots
 from tracelink.plans import ingest, requests
+from tracelink.schemas import FEEDBACK_SCHEMA
 from tracelink.session import checkpoint_dir
-from tracelink.sources.tables import TableSet
+from tracelink.sources.store import FeedbackStore
+from tracelink.sources.tables import TableSet, conform
 
 
 def writes_with(spark, column, job):
@@ -38,3 +40,20 @@ def test_quiet_slots_are_left_out(spark):
     events = spark.createDataFrame([("k", t * second) for t in times] + [(None, 720 * second)], "key string, us long")
     kept = {r.us // second for r in in_full_slots(events, 2, 60 * second).collect()}
     assert kept == {719, 720, 721}
+
+
+def test_only_named_columns_of_side_by_side_writers_are_read(spark, tmp_dir):
+    """Two writers stored payload p; the invented row received first stays."""
+    seed = os.path.join(tmp_dir, "seed.parquet")
+    spark.createDataFrame([], FEEDBACK_SCHEMA).write.parquet(seed)
+    store = FeedbackStore(spark, os.path.join(tmp_dir, "store"), seed)
+    store.create_if_absent()
+    for rows in ([("a", "p", 2), ("b", "q", 2)], [("a", "p", 1)]):
+        new = spark.createDataFrame(rows, "feedback_id string, payload_hash string, at int").selectExpr(
+            "*", "timestamp_seconds(at) AS ingested_at", "'a comment' AS feedback_comment_1", "concat('by ', at) AS link_mode"
+        )
+        store.append_rows(conform(new, FEEDBACK_SCHEMA), store.job_tag())
+    got = store.read(columns=["feedback_id", "link_mode"])
+    assert sorted(map(tuple, got.collect())) == [("a", "by 1"), ("b", "by 2")]
+    scans = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    assert "feedback_comment_1" in scans(store.read()) and "feedback_comment_1" not in scans(got)

@@ -45,7 +45,8 @@ def concurrent_jobs(spark: SparkSession, data_dir: str, state_root: str | None =
         state.apply(tables.traces(), run=run, batch_id=0, as_of=DEFAULT_AS_OF, tag=state.feedback.job_tag(run))
 
     run_together(spark, [*map(insert, range(parts)), link])
-    rows = mark_stored(state.feedback.read(), tables.feedback())
+    shown = ["feedback_id", "payload_hash", "link_mode", "link_target_trace_id"]
+    rows = mark_stored(state.feedback.read(columns=shown), tables.feedback())
     earlier = lambda name: F.when(F.col("stored"), F.col(name)).alias(name)
     return rows.select(
         "feedback_id", "payload_hash", (~F.col("stored")).alias("is_new"), earlier("link_mode"), earlier("link_target_trace_id")
