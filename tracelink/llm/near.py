@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink.llm.components import components
-from tracelink.llm.tables import corpus_table, saved
+from tracelink.llm.tables import corpus_table, in_small_batches, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -202,7 +202,7 @@ def near_components(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     with nothing, have no component and stay.
     """
     most_bits = most_differing_bits(similarity - MARGIN)
-    rows = saved(_band_keys(docs), "band-keys")
+    rows = saved(_band_keys(in_small_batches(docs)), "band-keys")
     named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     firsts = named.join(classes, ["set_a", "set_b"]).where("doc_id = node").dropDuplicates(["set_a", "set_b"])

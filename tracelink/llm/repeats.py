@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelink.llm.tables import corpus_table, saved
+from tracelink.llm.tables import corpus_table, in_small_batches, saved
 
 LENGTH = 200
 GRAM = 32
@@ -252,7 +252,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_characters: bool
     the same document or another, goes; ``kept`` is the rest as bytes. With
     ``keep_characters``, the rest of a character that is cut goes as well.
     """
-    rows = _with_key(docs)
+    rows = _with_key(in_small_batches(docs))
     ranges, bodies = repeated_ranges(rows, length)
     per_text = ranges.distinct().groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
